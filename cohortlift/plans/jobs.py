@@ -9,14 +9,42 @@ caller reads committed rows rather than replaying the whole plan.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlift.functions.time import ntz
 from cohortlift.operators import attribution as attr
-from cohortlift.operators.clustering import centre_distances
-from cohortlift.operators.features import FEATURES, customer_daily_activity as daily_activity
+from cohortlift.operators import quality as Q
+from cohortlift.operators import reports as R
+from cohortlift.operators.approx import approx_cluster_daily_customers as approx_customers
+from cohortlift.operators.approx import feature_quantiles, grouped_quantiles
+from cohortlift.operators.clustering import (
+    centre_distances,
+    cluster_fit_quality,
+    collect_centres,
+    lloyd_refit,
+    nearest_label,
+)
+from cohortlift.operators.features import (
+    FEATURE_TABLE_COLUMNS,
+    FEATURES,
+    PROFILE_COLUMNS,
+    customer_features,
+)
+from cohortlift.operators.features import customer_daily_activity as daily_activity
+from cohortlift.operators.outliers import feature_stats
 from cohortlift.operators.outliers import outlier_counts as count_outliers
-from cohortlift.operators.scaling import minmax_scale
+from cohortlift.operators.scaling import minmax_scale, standardize
+from cohortlift.sources.feed import (
+    current_state,
+    late_messages,
+    merge_current_state,
+    parse_messages,
+    quarantined_messages,
+    valid_messages,
+)
 from cohortlift.plans import pipeline as P
 from cohortlift.plans.config import DEFAULT_RUN, RunConfig
 from cohortlift.sources.scans import roster_pairs, scan_date_range, scan_target_rides
@@ -214,3 +242,262 @@ def attribute_lift(
 ) -> DataFrame:
     """Store and return the lookup view: the organic / incremental split."""
     return _store(spark, store).replace("lookup_view", _lift(spark, tables_dir, config))
+
+
+# -- lift reports ----------------------------------------------------------
+def lift_by_cluster_daily(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Lift split rolled up to segment and day."""
+    return R.lift_by_cluster_daily(_lift(spark, tables_dir, config))
+
+
+def target_lift_totals(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Attributed totals per targeted customer."""
+    return R.target_lift_totals(_lift(spark, tables_dir, config))
+
+
+def top_incremental_targets(
+    spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN, k: int = 100
+) -> DataFrame:
+    """The customers with the most incremental rides since joining."""
+    return R.top_incremental_targets(R.target_lift_totals(_lift(spark, tables_dir, config)), k)
+
+
+def lift_overall(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Headline totals of the run and the share called incremental."""
+    return R.lift_overall(_lift(spark, tables_dir, config))
+
+
+def lift_by_joining_week(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Lift per joining-week cohort."""
+    return R.lift_by_joining_week(_lift(spark, tables_dir, config))
+
+
+def lift_weekly_by_cluster(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Lift per week of ride and segment."""
+    return R.lift_weekly_by_cluster(_lift(spark, tables_dir, config))
+
+
+def lift_by_list(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Lift per roster list name."""
+    return R.lift_by_list(_lift(spark, tables_dir, config), Tables(spark, tables_dir).roster())
+
+
+def baseline_coverage(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Every target day classified as matched, lacking its segment, or dropped."""
+    return R.baseline_coverage(_target_daily(spark, tables_dir, config), _baseline(spark, tables_dir, config))
+
+
+def baseline_gap_days(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Segment-days of the population window without a baseline."""
+    first, last = R.window_days(config.as_of, config.window_days)
+    return R.baseline_gap_days(_baseline(spark, tables_dir, config), first, last, config.k)
+
+
+# -- roster and target checks ---------------------------------------------
+def roster_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rostered customers with more than one joining date."""
+    return R.roster_conflicts(Tables(spark, tables_dir).roster())
+
+
+def target_ride_periods(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Ride copies before, at and after joining per rostered customer."""
+    t = Tables(spark, tables_dir)
+    return R.target_ride_periods(P.target_window(t.rides(), config), roster_pairs(t.roster()))
+
+
+def pre_post_daily_rates(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Daily ride rate before and after joining per roster pair."""
+    t = Tables(spark, tables_dir)
+    end = config.as_of + timedelta(days=1)
+    return R.pre_post_daily_rates(P.target_window(t.rides(), config), roster_pairs(t.roster()), config.programme_start, end)
+
+
+def unassigned_targets(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Rostered customers with no segment from their pre-joining history."""
+    t = Tables(spark, tables_dir)
+    assignments = _assignments(spark, tables_dir, config)
+    daily = P.target_daily_activity(t.rides(), t.roster(), assignments, config)
+    return R.unassigned_targets(t.roster(), P.target_window(t.rides(), config), assignments, daily)
+
+
+def target_cluster_migration(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Segment each target resembled before joining and after."""
+    t = Tables(spark, tables_dir)
+    copies = P.target_copies(t.rides(), t.roster(), config)
+    pre = P.assign_to_profiles(customer_features(attr.pre_join(copies)), t.profiles(), ("customer_request_id",))
+    post = P.assign_to_profiles(customer_features(attr.post_join(copies)), t.profiles(), ("customer_request_id",))
+    return R.cluster_migration(pre, post)
+
+
+# -- segment diagnostics ----------------------------------------------------
+def segment_summary_from_labels(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Per-segment mean profiles from current features and stored labels."""
+    t = Tables(spark, tables_dir)
+    kept = P.survivors(_features(spark, tables_dir, config), config)
+    labelled = kept.join(t.labels(), "customer_request_id", "inner")
+    return labelled.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(c) for c in PROFILE_COLUMNS]
+    ).select(F.col("cluster").cast("int"), "customers", *PROFILE_COLUMNS)
+
+
+def segment_fit_quality(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Size and tightness of the stored segments on today's standardised features."""
+    z = P.standardized_features(_features(spark, tables_dir, config), config)
+    return cluster_fit_quality(z, Tables(spark, tables_dir).labels(), P.Z_FEATURES)
+
+
+def segment_label_drift(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Freshly fitted segments cross-tabulated against the stored labels.
+
+    ``stored_cluster`` is null for survivors without a stored label;
+    ``share_of_fresh`` is the cell's share of its fresh segment.
+    """
+    seg = P.segment_population(P.population_snapshot(Tables(spark, tables_dir).rides(), config), config)
+    stored = Tables(spark, tables_dir).labels().withColumnRenamed("cluster", "stored_cluster")
+    cells = (
+        seg.labelled.select("customer_request_id", F.col("cluster").alias("fresh_cluster"))
+        .join(stored, "customer_request_id", "left")
+        .groupBy("fresh_cluster", "stored_cluster")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    sizes = cells.groupBy("fresh_cluster").agg(F.sum("customers").alias("_size"))
+    return cells.join(F.broadcast(sizes), "fresh_cluster").select(
+        F.col("fresh_cluster").cast("int"),
+        F.col("stored_cluster").cast("int"),
+        "customers",
+        (F.col("customers") / F.col("_size")).alias("share_of_fresh"),
+    )
+
+
+def segment_refit_warm_start(
+    spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN, store: TableStore | None = None
+) -> DataFrame:
+    """Refit the segments from the stored profiles so labels keep their meaning.
+
+    Profiles are standardised with the survivors' own means and deviations and
+    used as labelled starting centres; Lloyd rounds run until no customer
+    changes label. Stores the refitted labels and per-segment raw means.
+    """
+    store = _store(spark, store)
+    t = Tables(spark, tables_dir)
+    kept = P.survivors(_features(spark, tables_dir, config), config).checkpoint()
+    stats = feature_stats(kept, FEATURES)
+    z = standardize(kept, FEATURES, "z_", keep=FEATURE_TABLE_COLUMNS, stats=stats).checkpoint()
+    start = collect_centres(standardize(t.profiles(), FEATURES, "z_", keep=("cluster",), stats=stats), P.Z_FEATURES)
+    centres, _ = lloyd_refit(z, P.Z_FEATURES, start, config.max_iter)
+    labelled = z.select(*FEATURE_TABLE_COLUMNS, nearest_label(P.Z_FEATURES, centres).cast("int").alias("cluster"))
+    labels = store.replace("refit_labels", labelled.select("customer_request_id", "cluster"))
+    store.replace("refit_profiles", P.cluster_summary(labelled))
+    return labels
+
+
+def approx_feature_quantiles(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Approximate quantiles of each clustering feature over the population."""
+    return feature_quantiles(_features(spark, tables_dir, config), FEATURES)
+
+
+def approx_target_daily_rides_quantiles(
+    spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
+    """Approximate median and 90th percentile of targets' daily rides per segment."""
+    out = grouped_quantiles(_target_daily(spark, tables_dir, config), "assigned_cluster", "rides", (0.5, 0.9))
+    return out.select("assigned_cluster", "q", F.col("rides_q").cast("bigint"), "n")
+
+
+# -- baseline variants ------------------------------------------------------
+def cluster_daily_baseline_non_targets(
+    spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
+    """Segment baseline without any rostered customer's rows."""
+    t = Tables(spark, tables_dir)
+    targets = t.roster().select(F.col("customer_id").alias("customer_request_id")).distinct()
+    rows = P.population_snapshot(t.rides(), config).join(targets, "customer_request_id", "left_anti")
+    return P.cluster_daily_baseline(rows, t.labels(), config)
+
+
+def approx_cluster_daily_customers(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Segment-day rides with an approximate count of active customers."""
+    t = Tables(spark, tables_dir)
+    return approx_customers(P.population_snapshot(t.rides(), config), t.labels(), config.default_cluster)
+
+
+def _baseline_as_known(rides: DataFrame, labels: DataFrame, config: RunConfig, ingested_before=None) -> DataFrame:
+    if ingested_before is not None:
+        rides = rides.filter(F.col("ingested_at") < ntz(ingested_before))
+    return P.cluster_daily_baseline(P.population_snapshot(rides, config), labels, config)
+
+
+def baseline_restatement(
+    spark: SparkSession,
+    tables_dir: str,
+    config: RunConfig = DEFAULT_RUN.at("2024-06-20"),
+    first_known: datetime = datetime(2024, 6, 21, 2, 0),
+) -> DataFrame:
+    """Baselines of a past run that changed because rows arrived afterwards.
+
+    The old version uses only rows ingested before ``first_known`` (when the
+    run first computed it); the new version uses every row.
+    """
+    t = Tables(spark, tables_dir)
+    rides, labels = t.rides(), t.labels()
+    return R.baseline_changes(
+        _baseline_as_known(rides, labels, config, first_known), _baseline_as_known(rides, labels, config)
+    )
+
+
+# -- data quality -----------------------------------------------------------
+def daily_ride_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows, requests, customers, delivered rows and rides."""
+    return Q.daily_ride_volume(Tables(spark, tables_dir).rides())
+
+
+def status_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored status value with its count and treatment."""
+    return Q.status_vocabulary(Tables(spark, tables_dir).rides())
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-arriving rows per ride day."""
+    return Q.late_arrival_profile(Tables(spark, tables_dir).rides())
+
+
+def ride_quality_report(
+    spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN, store: TableStore | None = None
+) -> DataFrame:
+    """Rows failing each extract check; stores the report and the failing rows."""
+    store = _store(spark, store)
+    rides = Tables(spark, tables_dir).rides()
+    report = store.replace("ride_quality_report", Q.ride_quality_report(rides).withColumn("as_of", F.lit(config.as_of)))
+    store.replace("ride_quarantine", Q.failing_rows(rides), partition_by=("check_name",))
+    return report.drop("as_of")
+
+
+# -- ride feed ---------------------------------------------------------------
+def ride_feed_parse(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Typed ride rows of every valid feed message; rejects go to quarantine."""
+    store = _store(spark, store)
+    parsed = parse_messages(Tables(spark, tables_dir).feed())
+    store.replace("feed_quarantine", quarantined_messages(parsed))
+    return valid_messages(parsed)
+
+
+def ride_feed_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rejected feed messages with the first reason each fails."""
+    parsed = parse_messages(Tables(spark, tables_dir).feed())
+    return _store(spark, store).replace("feed_quarantine", quarantined_messages(parsed))
+
+
+def ride_feed_current_state(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One current row per request, merged into the stored current-state table."""
+    store = _store(spark, store)
+    valid = valid_messages(parse_messages(Tables(spark, tables_dir).feed()))
+    if store.has("feed_current_state"):
+        merged = merge_current_state(store.read("feed_current_state"), valid)
+    else:
+        merged = current_state(valid)
+    return store.replace("feed_current_state", merged)
+
+
+def ride_feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late feed messages arrive, per ride day."""
+    return late_messages(valid_messages(parse_messages(Tables(spark, tables_dir).feed())))
