@@ -61,28 +61,53 @@ def post_join(copies: DataFrame) -> DataFrame:
     return copies.filter(F.col("created_date") > F.col("joining_date"))
 
 
-def target_daily_totals(post_copies: DataFrame, assignments: DataFrame, default_cluster: int = 0) -> DataFrame:
-    """Per calendar day and customer: rides, requests and the latest joining date.
+def target_day_partials(post_copies: DataFrame) -> DataFrame:
+    """Post-joining copies summed per (calendar day, customer).
 
-    ``assigned_cluster`` comes from ``assignments`` (customer ->
-    ``assigned_cluster``); customers without one get ``default_cluster``.
+    Columns: ``created_date``, ``customer_request_id``, ``rides``,
+    ``requests`` and ``joining_ts``, the latest qualifying joining time. The
+    result is additive: partials of disjoint row sets combine by sum and max.
     """
-    daily = post_copies.groupBy(F.to_date("created_date").alias("created_date"), "customer_request_id").agg(
+    return post_copies.groupBy(F.to_date("created_date").alias("created_date"), "customer_request_id").agg(
         F.sum(ride_count()).cast("bigint").alias("rides"),
         F.sum(request_count()).cast("bigint").alias("requests"),
-        F.max("joining_date").alias("_joining"),
+        F.max("joining_date").alias("joining_ts"),
     )
+
+
+def combine_target_partials(partials: DataFrame) -> DataFrame:
+    """Merge partials of the same (day, customer) into one."""
+    return partials.groupBy("created_date", "customer_request_id").agg(
+        F.sum("rides").cast("bigint").alias("rides"),
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.max("joining_ts").alias("joining_ts"),
+    )
+
+
+def finish_target_daily(partials: DataFrame, assignments: DataFrame, default_cluster: int = 0) -> DataFrame:
+    """Attach the assigned segment to (day, customer) partials."""
     assigned = assignments.select("customer_request_id", F.col("assigned_cluster").cast("int").alias("_assigned"))
-    return daily.join(assigned, "customer_request_id", "left").select(
+    return partials.join(assigned, "customer_request_id", "left").select(
         "created_date",
         "customer_request_id",
         F.coalesce(F.col("_assigned"), F.lit(default_cluster)).cast("int").alias("assigned_cluster"),
         "rides",
         "requests",
-        F.to_date("_joining").alias("joining_date"),
+        F.to_date("joining_ts").alias("joining_date"),
     )
 
 
+def target_daily_totals(post_copies: DataFrame, assignments: DataFrame, default_cluster: int = 0) -> DataFrame:
+    """Per calendar day and customer: rides, requests and the latest joining date.
+
+    ``assigned_cluster`` comes from ``assignments`` (customer ->
+    ``assigned_cluster``); customers without one get ``default_cluster``.
+    The totals are formed before the assignment lookup, so the join sees one
+    row per customer-day.
+    """
+    return finish_target_daily(target_day_partials(post_copies), assignments, default_cluster)
+
+
 def customer_day_totals(rows: DataFrame) -> DataFrame:
     """Rides and requests per (calendar day, customer), rows with a date only."""
     return (

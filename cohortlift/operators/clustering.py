@@ -92,7 +92,9 @@ def fit_kmeans(
     starts: int = 10,
     max_iter: int = 300,
     tol: float = 1e-9,
-    parallel_starts: int = 4,
+    parallel_starts: int | None = None,
+    rows_per_partition: int = 100_000,
+    rows: int | None = None,
 ) -> KMeansResult:
     """Fit k-means ``starts`` times (seeds ``seed`` .. ``seed + starts - 1``).
 
@@ -101,11 +103,18 @@ def fit_kmeans(
     centre moves by more than ``tol``, which on real data means no label
     changes. Starts run concurrently as independent Spark jobs over the same
     cached vectors; a start's result does not depend on the others.
+
+    Each Lloyd iteration is one Spark job, so on small inputs job latency, not
+    data, dominates: the vectors are spread over ``ceil(rows /
+    rows_per_partition)`` partitions, enough to parallelise a large population
+    and few enough that a small one is not cut into empty tasks.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=list(cols), outputCol="features").transform(points).select("features")
+    if rows is not None:
+        vectors = vectors.repartition(max(1, math.ceil(rows / rows_per_partition)))
     vectors = vectors.persist()
     try:
 
@@ -114,7 +123,7 @@ def fit_kmeans(
             model = km.fit(vectors)
             return i, model
 
-        with ThreadPoolExecutor(max_workers=max(1, parallel_starts)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_starts or starts)) as pool:
             fitted = list(pool.map(one, range(starts)))
     finally:
         vectors.unpersist()
