@@ -543,3 +543,87 @@ SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows, total_rows FROM
 UNPIVOT (failing_rows FOR check_name IN (null_created_date, null_status, unknown_status, null_ride,
   ride_out_of_range, ride_status_mismatch, repeated_row, ingested_before_created))
 """
+
+# -- ride feed ---------------------------------------------------------------------
+# DuckDB's json_type tells integers (UBIGINT/BIGINT) from text and other numbers.
+_FEED = r"""f AS (
+  SELECT feed_offset, received_at, payload,
+         CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS js
+  FROM ride_feed),
+t AS (
+  SELECT f.*, json_type(js) AS root,
+         json_type(js, '$.request_id') AS rid_t, json_extract_string(js, '$.request_id') AS rid_s,
+         json_type(js, '$.customer_request_id') AS cid_t, json_extract_string(js, '$.customer_request_id') AS cid_s,
+         json_type(js, '$.created_date') AS cd_t, json_extract_string(js, '$.created_date') AS cd_s,
+         json_type(js, '$.ride') AS ride_t, json_extract_string(js, '$.ride') AS ride_s,
+         json_type(js, '$.fare_amount') AS fare_t, json_extract_string(js, '$.fare_amount') AS fare_s,
+         json_extract_string(js, '$.status') AS status,
+         json_extract_string(js, '$.service_type') AS service_type,
+         json_extract_string(js, '$.client.app') AS app
+  FROM f),
+v AS (
+  SELECT t.*,
+         CASE WHEN rid_t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(rid_s AS BIGINT) END AS request_id,
+         CASE WHEN cid_t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(cid_s AS BIGINT)
+              WHEN cid_t = 'VARCHAR' AND regexp_full_match(trim(cid_s), '[0-9]+') THEN TRY_CAST(trim(cid_s) AS BIGINT)
+         END AS customer_request_id,
+         CASE WHEN cd_t = 'VARCHAR'
+               AND regexp_full_match(cd_s, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?')
+              THEN TRY_CAST(replace(cd_s, 'T', ' ') AS TIMESTAMP) END AS created_date,
+         CASE WHEN ride_t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(ride_s AS BIGINT)
+              WHEN ride_t = 'VARCHAR' AND regexp_full_match(ride_s, '[0-9]+') THEN TRY_CAST(ride_s AS BIGINT)
+         END AS ride,
+         CASE WHEN fare_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(fare_s AS DOUBLE) END AS fare_amount
+  FROM t),
+parsed AS (
+  SELECT v.*,
+         CASE WHEN js IS NULL THEN 'not_json'
+              WHEN root <> 'OBJECT' THEN 'not_object'
+              WHEN request_id IS NULL THEN 'bad_request_id'
+              WHEN customer_request_id IS NULL THEN 'bad_customer_id' END AS reason
+  FROM v),
+valid AS (
+  SELECT feed_offset, received_at, request_id, customer_request_id, created_date, status, ride, service_type,
+         fare_amount, app, payload
+  FROM parsed WHERE reason IS NULL),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, feed_offset DESC) AS pos,
+         count(*) OVER (PARTITION BY request_id) AS messages
+  FROM valid)"""
+
+_RIDE_COLUMNS = "feed_offset, received_at, request_id, customer_request_id, created_date, status, ride, service_type, fare_amount, app"
+
+RIDE_FEED_PARSE_SQL = f"WITH {_FEED} SELECT {_RIDE_COLUMNS} FROM valid"
+
+RIDE_FEED_QUARANTINE_SQL = f"WITH {_FEED} SELECT feed_offset, received_at, payload, reason FROM parsed WHERE reason IS NOT NULL"
+
+RIDE_FEED_CURRENT_STATE_SQL = f"""
+WITH {_FEED}
+SELECT request_id, feed_offset, received_at, customer_request_id, created_date, status, ride, service_type,
+       fare_amount, app, messages
+FROM latest WHERE pos = 1
+"""
+
+RIDE_FEED_LATE_MESSAGES_SQL = f"""
+WITH {_FEED}
+SELECT CAST(created_date AS DATE) AS created_date, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_date) > 24 * 3600000000) AS late_messages,
+       max((epoch_us(received_at) - epoch_us(created_date)) / 3600000000.0) AS max_lag_hours
+FROM valid WHERE created_date IS NOT NULL GROUP BY 1
+"""
+
+RIDE_FEED_STREAM_INGEST_SQL = f"""
+WITH {_FEED},
+firsts AS (SELECT *, row_number() OVER (PARTITION BY request_id, payload ORDER BY feed_offset) AS pos FROM valid)
+SELECT {_RIDE_COLUMNS} FROM firsts WHERE pos = 1
+"""
+
+RIDE_FEED_STREAM_DAILY_COUNTS_SQL = f"""
+WITH {_FEED}
+SELECT CAST(created_date AS DATE) AS created_date, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'DELIVERED') AS delivered,
+       count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+       CAST(sum(coalesce(ride, 0)) AS BIGINT) AS rides,
+       count(DISTINCT customer_request_id) AS customers
+FROM latest WHERE pos = 1 AND created_date IS NOT NULL GROUP BY 1
+"""
