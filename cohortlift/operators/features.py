@@ -114,8 +114,10 @@ def customer_features(rides: DataFrame, customer_col: str = "customer_request_id
         F.count(F.lit(1)).alias("request_days"),
         F.coalesce(F.var_samp("delivered"), F.lit(0.0)).alias("variance_delivered_daily"),
     )
-    # The reference instant is one row; broadcasting it is bounded by construction.
-    reference = per_customer.agg(F.max("last_order_date").alias("_reference"))
+    # The reference instant is one row, so broadcasting it is bounded by
+    # construction. It is taken from the rows themselves: a one-column scan
+    # with a partial max, rather than a second run of both aggregations.
+    reference = rides.filter(F.col("created_date").isNotNull()).agg(F.max("created_date").alias("_reference"))
     out = per_customer.crossJoin(F.broadcast(reference))
     out = out.withColumns(
         {
