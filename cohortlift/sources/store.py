@@ -52,6 +52,14 @@ _DAY_LOG_SCHEMA = T.StructType(
     ]
 )
 
+_PART_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 _RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_key", T.StringType()),
@@ -217,6 +225,37 @@ class TableStore:
         current = log.groupBy(F.col("day").alias(key)).agg(F.max("batch").alias("batch"))
         return data.join(F.broadcast(current), [key, "batch"], "left_semi").select(*data_schema.fieldNames())
 
+    # -- append-only parts, idempotent per part -------------------------
+    def write_part(self, name: str, part: int, df: DataFrame, partition_by: Iterable[str] = ()) -> None:
+        """Add part ``part`` of an append-only table (one per stream micro-batch).
+
+        Each attempt writes a fresh folder and is committed afterwards; a part
+        written again (a replayed micro-batch) supersedes its earlier attempt,
+        so the table never holds a part twice.
+        """
+        attempt = new_id()
+        writer = df.write.mode("errorifexists")
+        parts = list(partition_by)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{self.root}/{name}/part={part}/attempt={attempt}")
+        self._append_log(f"{self.root}/{name}/_parts", [(part, attempt, datetime.now())], _PART_LOG_SCHEMA)
+
+    def read_parts(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """Rows of the committed parts of ``name`` (those below ``before`` if given)."""
+        log = self._read_optional(f"{self.root}/{name}/_parts", _PART_LOG_SCHEMA)
+        if log is None:
+            return self.spark.createDataFrame([], schema)
+        if before is not None:
+            log = log.filter(F.col("part") < before)
+        # One row per part (micro-batch): small next to the rows it selects.
+        current = log.groupBy("part").agg(F.max("attempt").alias("attempt"))
+        full = T.StructType(
+            [T.StructField("part", T.LongType()), T.StructField("attempt", T.StringType())] + schema.fields
+        )
+        data = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        return data.join(F.broadcast(current), ["part", "attempt"], "left_semi").select(*schema.fieldNames())
+
     # -- task bookkeeping for resumable runs ----------------------------
     def mark_done(self, run_key: str, task: str) -> None:
         """Record that ``task`` finished for ``run_key``."""

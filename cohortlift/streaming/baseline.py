@@ -25,7 +25,7 @@ from cohortlift.plans.config import DEFAULT_RUN, RunConfig
 from cohortlift.sources.scans import scan_trailing_window
 from cohortlift.sources.store import TableStore, default_store
 from cohortlift.sources.tables import RIDE_SCHEMA, Tables
-from cohortlift.streaming.common import cached_batch, checkpoint_location, read_batches, run_until_caught_up, write_batch
+from cohortlift.streaming.common import cached_batch, checkpoint_location, run_until_caught_up
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -37,18 +37,17 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 BASELINE = "cluster_daily_baseline"
+PARTIALS = "baseline_partials"
 
 
 def update_baseline(
     store: TableStore, batch: DataFrame, batch_id: int, labels: DataFrame, default_cluster: int = 0
 ) -> None:
     """Fold one micro-batch of window rows into the stored baseline."""
-    spark = batch.sparkSession
-    partials_path = f"{store.root}/baseline_partials"
     part = customer_day_totals(batch)
-    write_batch(part, partials_path, batch_id, ("created_date",))
+    store.write_part(PARTIALS, batch_id, part, ("created_date",))
     touched = part.select("created_date").distinct()
-    rows = read_batches(spark, partials_path, PARTIAL_SCHEMA).join(F.broadcast(touched), "created_date", "left_semi")
+    rows = store.read_parts(PARTIALS, PARTIAL_SCHEMA).join(F.broadcast(touched), "created_date", "left_semi")
     customer_days = rows.groupBy("created_date", "customer_request_id").agg(
         F.sum("rides").alias("rides"), F.sum("requests").alias("requests")
     )

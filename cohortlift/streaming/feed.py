@@ -24,13 +24,7 @@ from cohortlift.functions.status import CANCELLED, DELIVERED, ride_count
 from cohortlift.sources.feed import PARSED_COLUMNS, parse_messages
 from cohortlift.sources.store import TableStore, default_store
 from cohortlift.sources.tables import FEED_SCHEMA, Tables
-from cohortlift.streaming.common import (
-    checkpoint_location,
-    days_of,
-    read_batches,
-    run_until_caught_up,
-    write_batch,
-)
+from cohortlift.streaming.common import checkpoint_location, run_until_caught_up
 
 RIDE_ROW_SCHEMA = T.StructType(
     [
@@ -88,8 +82,7 @@ def ride_feed_stream_ingest(
         f"feed_quarantine_{abs(hash(store.root))}",
     )
 
-    rides_path = f"{store.root}/feed_rides"
-    water_path = f"{store.root}/feed_rides_high_water"
+    rides_name, water_name = "feed_rides", "feed_rides_high_water"
     first = F.min_by(F.struct(*PARSED_COLUMNS), F.col("feed_offset"))
     identities = (
         parsed.filter(F.col("reason").isNull())
@@ -99,13 +92,13 @@ def ride_feed_stream_ingest(
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        previous = read_batches(session, water_path, _HIGH_WATER_SCHEMA, before=batch_id).agg(F.max("high_water")).collect()
+        previous = store.read_parts(water_name, _HIGH_WATER_SCHEMA, before=batch_id).agg(F.max("high_water")).collect()
         water = previous[0][0] if previous and previous[0][0] is not None else -(2**63)
         fresh = df.filter(F.col("first_offset") > F.lit(water)).select("first.*")
-        write_batch(fresh, rides_path, batch_id)
+        store.write_part(rides_name, batch_id, fresh)
         top = df.agg(F.max("last_offset")).collect()[0][0]
         new_water = max(water, top) if top is not None else water
-        write_batch(session.createDataFrame([(new_water,)], _HIGH_WATER_SCHEMA), water_path, batch_id)
+        store.write_part(water_name, batch_id, session.createDataFrame([(new_water,)], _HIGH_WATER_SCHEMA))
 
     run_until_caught_up(
         identities.writeStream.outputMode("update")
@@ -113,7 +106,7 @@ def ride_feed_stream_ingest(
         .option("checkpointLocation", checkpoint_location(store, "feed_rides")),
         f"feed_rides_{abs(hash(store.root))}",
     )
-    return read_batches(spark, rides_path, RIDE_ROW_SCHEMA)
+    return store.read_parts(rides_name, RIDE_ROW_SCHEMA)
 
 
 def read_stream_quarantine(spark: SparkSession, store: TableStore) -> DataFrame:

@@ -18,14 +18,7 @@ from cohortlift.plans.config import DEFAULT_RUN, RunConfig
 from cohortlift.sources.scans import roster_pairs, scan_date_range
 from cohortlift.sources.store import TableStore, default_store
 from cohortlift.sources.tables import RIDE_SCHEMA, Tables
-from cohortlift.streaming.common import (
-    cached_batch,
-    checkpoint_location,
-    days_of,
-    read_batches,
-    run_until_caught_up,
-    write_batch,
-)
+from cohortlift.streaming.common import cached_batch, checkpoint_location, days_of, run_until_caught_up
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -38,6 +31,7 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 TARGET_DAILY = "target_daily"
+PARTIALS = "target_partials"
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("created_date", T.DateType()),
@@ -60,14 +54,13 @@ def update_target_daily(
 ) -> None:
     """Fold one micro-batch of target-window rows into the stored daily table."""
     spark = batch.sparkSession
-    partials_path = f"{store.root}/target_partials"
     part = attr.target_day_partials(attr.post_join(attr.target_copies(batch, pairs)))
-    write_batch(part, partials_path, batch_id, ("created_date",))
+    store.write_part(PARTIALS, batch_id, part, ("created_date",))
     touched = days_of(part)
     if not touched:
         return
     days = spark.createDataFrame([(d,) for d in touched], "created_date date")
-    rows = read_batches(spark, partials_path, PARTIAL_SCHEMA).join(F.broadcast(days), "created_date", "left_semi")
+    rows = store.read_parts(PARTIALS, PARTIAL_SCHEMA).join(F.broadcast(days), "created_date", "left_semi")
     daily = attr.finish_target_daily(attr.combine_target_partials(rows), assignments, default_cluster)
     store.merge_days(TARGET_DAILY, daily, "created_date", replace_days=touched)
 
