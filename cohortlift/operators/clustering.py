@@ -148,18 +148,6 @@ def fit_kmeans(
     return KMeansResult(centres=centres, best_start=best["start"], starts=records)
 
 
-def _nearest_by_columns(cols: Sequence[str], labels: Sequence[int], prefix: str) -> Column:
-    """Nearest-centre label where centre ``j`` is held in columns ``{prefix}{j}_{i}``."""
-    items = []
-    for j in labels:
-        total = None
-        for i, c in enumerate(cols):
-            diff = F.col(c) - F.col(f"{prefix}{j}_{i}")
-            total = diff * diff if total is None else total + diff * diff
-        items.append(F.struct(F.sqrt(total).alias("distance"), F.lit(j).alias("cluster")))
-    return F.array_min(F.array(*items))["cluster"]
-
-
 def lloyd_refit(
     points: DataFrame,
     cols: Sequence[str],
@@ -171,47 +159,31 @@ def lloyd_refit(
     Each round assigns every point to its nearest centre (ties to the lower
     label) and moves each centre to the mean of its points; a centre without
     points stays put. Rounds stop when no point changes label. One round is one
-    distributed aggregation whose result is k rows.
-
-    The current and previous centres enter each round as one broadcast row of
-    columns, so the round's expressions are built once and the generated code
-    is the same in every round; only the centre values change.
+    distributed aggregation whose result is k rows; the centres travel with the
+    round's plan as constants.
 
     Returns the final centres and the number of rounds run.
     """
-    spark = points.sparkSession
-    labels = [label for label, _ in initial]
-    d = len(cols)
-    names = [f"{p}{j}_{i}" for p in ("_c", "_p") for j in labels for i in range(d)]
-    schema = ", ".join(f"{n} double" for n in names)
-    current_label = _nearest_by_columns(cols, labels, "_c")
-    previous_label = _nearest_by_columns(cols, labels, "_p")
-    aggregates = [
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("_label") != F.col("_before")).alias("_changed"),
-        *[F.avg(c).alias(c) for c in cols],
-    ]
     centres = [(label, list(vec)) for label, vec in initial]
     previous: Centres | None = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        before = previous if previous is not None else centres
-        values = [float(v) for _, vec in centres for v in vec] + [float(v) for _, vec in before for v in vec]
-        # One row of 2 * k * d numbers: bounded by the model size.
-        # Local data, not literals, so the optimizer cannot fold the values
-        # into the distance expressions and each round reuses compiled code.
-        row = spark.createDataFrame([tuple(values)], schema)
+        label = nearest_label(cols, centres)
+        before = nearest_label(cols, previous) if previous is not None else F.lit(-1)
         stats = (
-            points.crossJoin(F.broadcast(row))
-            .select(current_label.alias("_label"), previous_label.alias("_before"), *cols)
-            .groupBy("_label")
-            .agg(*aggregates)
+            points.select(label.alias("_c"), before.alias("_p"), *cols)
+            .groupBy("_c")
+            .agg(
+                F.count(F.lit(1)).alias("_n"),
+                F.count_if(F.col("_c") != F.col("_p")).alias("_changed"),
+                *[F.avg(c).alias(c) for c in cols],
+            )
             .collect()
         )
         changed = sum(r["_changed"] for r in stats)
         if previous is not None and changed == 0:
             break
-        means = {int(r["_label"]): [float(r[c]) for c in cols] for r in stats}
+        means = {int(r["_c"]): [float(r[c]) for c in cols] for r in stats}
         previous = centres
         centres = [(lab, means.get(lab, vec)) for lab, vec in centres]
     return centres, rounds

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlift.functions.scalars import one_row
 from cohortlift.functions.status import delivered_flag, request_count, ride_count, status_request_flag
 from cohortlift.functions.time import elapsed_days
 
@@ -114,14 +115,13 @@ def customer_features(rides: DataFrame, customer_col: str = "customer_request_id
         F.count(F.lit(1)).alias("request_days"),
         F.coalesce(F.var_samp("delivered"), F.lit(0.0)).alias("variance_delivered_daily"),
     )
-    # The reference instant is one row, so broadcasting it is bounded by
-    # construction. It is taken from the rows themselves: a one-column scan
-    # with a partial max, rather than a second run of both aggregations.
-    reference = rides.filter(F.col("created_date").isNotNull()).agg(F.max("created_date").alias("_reference"))
-    out = per_customer.crossJoin(F.broadcast(reference))
-    out = out.withColumns(
+    # The reference instant comes from the rows themselves: a one-column scan
+    # with a partial max, computed once, rather than a second run of both
+    # aggregations.
+    reference = one_row(rides.filter(F.col("created_date").isNotNull()).agg(F.max("created_date").alias("m")))["m"]
+    out = per_customer.withColumns(
         {
-            "recency": elapsed_days("last_order_date", "_reference"),
+            "recency": elapsed_days(F.col("last_order_date"), reference),
             **_period_columns(F.col("first_order_date"), F.col("last_order_date")),
         }
     )

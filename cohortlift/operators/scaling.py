@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlift.functions.scalars import with_one_row
 from cohortlift.operators.features import FEATURES
 from cohortlift.operators.outliers import feature_stats
 
@@ -26,10 +27,10 @@ def standardize(
 ) -> DataFrame:
     """``z_<c> = (x - mean) / sd`` over ``df`` itself (or given ``stats``)."""
     stats = stats if stats is not None else feature_stats(df, cols)
-    out = df.crossJoin(F.broadcast(stats))
+    out = with_one_row(df, stats, "_stats")
     z = {
         f"{prefix}{c}": F.when(
-            F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mean_{c}")) / F.col(f"sd_{c}")
+            F.col(f"_stats.sd_{c}") > 0, (F.col(c) - F.col(f"_stats.mean_{c}")) / F.col(f"_stats.sd_{c}")
         ).otherwise(F.lit(0.0))
         for c in cols
     }
@@ -52,9 +53,9 @@ def minmax_scale(
     keep: Sequence[str] = ("customer_request_id",),
 ) -> DataFrame:
     """``s_<c> = (x - min) / (max - min)``, a zero range dividing by 1."""
-    out = df.crossJoin(F.broadcast(bounds))
+    out = with_one_row(df, bounds, "_bounds")
     scaled = {}
     for c in cols:
-        rng = F.col(f"max_{c}") - F.col(f"min_{c}")
-        scaled[f"{prefix}{c}"] = (F.col(c) - F.col(f"min_{c}")) / F.when(rng == 0, F.lit(1.0)).otherwise(rng)
+        lo, hi = F.col(f"_bounds.min_{c}"), F.col(f"_bounds.max_{c}")
+        scaled[f"{prefix}{c}"] = (F.col(c) - lo) / F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
     return out.withColumns(scaled).select(*keep, *scaled.keys())
