@@ -248,13 +248,14 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         if before is not None:
             log = log.filter(F.col("part") < before)
-        # One row per part (micro-batch): small next to the rows it selects.
+        # One row per part: it grows with the life of a stream, so the planner
+        # (adaptive execution) decides whether to broadcast it.
         current = log.groupBy("part").agg(F.max("attempt").alias("attempt"))
         full = T.StructType(
             [T.StructField("part", T.LongType()), T.StructField("attempt", T.StringType())] + schema.fields
         )
         data = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        return data.join(F.broadcast(current), ["part", "attempt"], "left_semi").select(*schema.fieldNames())
+        return data.join(current, ["part", "attempt"], "left_semi").select(*schema.fieldNames())
 
     # -- task bookkeeping for resumable runs ----------------------------
     def mark_done(self, run_key: str, task: str) -> None:
