@@ -152,7 +152,7 @@ class TableStore:
             [(version, "replace", df.schema.json(), ",".join(parts), datetime.now())],
             _LOG_SCHEMA,
         )
-        return self.read(name)
+        return self._read_version(name, version, df.schema, bool(parts))
 
     def has(self, name: str) -> bool:
         log = self._read_optional(self._log_path(name), _LOG_SCHEMA)
@@ -166,9 +166,12 @@ class TableStore:
             raise KeyError(f"table {name!r} has no committed version in {self.root}")
         row = latest[0]
         schema = T.StructType.fromJson(json.loads(row.schema_json))
-        path = f"{self.root}/{name}/version={row.version}"
+        return self._read_version(name, row.version, schema, bool(row.partition_by))
+
+    def _read_version(self, name: str, version: str, schema: T.StructType, partitioned: bool) -> DataFrame:
+        path = f"{self.root}/{name}/version={version}"
         reader = self.spark.read.schema(schema)
-        if row.partition_by:
+        if partitioned:
             reader = reader.option("basePath", path)
         return reader.parquet(path).select(*schema.fieldNames())
 
