@@ -214,10 +214,3 @@ def cluster_fit_quality(
         )
         .select(F.col("cluster").cast("int"), "customers", "within_ss", "mean_distance")
     )
-
-
-def centres_table(spark, centres: Centres, cols: Sequence[str]) -> DataFrame:
-    """A small model table (one row per centre) from driver-side centres."""
-    rows = [(label, *[float(v) if v is not None and not math.isnan(v) else None for v in vec]) for label, vec in centres]
-    schema = "cluster int, " + ", ".join(f"{c} double" for c in cols)
-    return spark.createDataFrame(rows, schema)
