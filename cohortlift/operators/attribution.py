@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.status import request_count, ride_count
+from cohortlift.functions.status import delivered_flag, request_count, ride_count, status_request_flag
 
 BASELINE_COLUMNS = (
     "created_date",
@@ -61,6 +61,38 @@ def post_join(copies: DataFrame) -> DataFrame:
     return copies.filter(F.col("created_date") > F.col("joining_date"))
 
 
+def target_day_grain(copies: DataFrame) -> DataFrame:
+    """Roster copies summed per (customer, calendar day, period).
+
+    ``period`` is ``pre`` for copies strictly before their joining date and
+    ``post`` strictly after; copies exactly at it are dropped. The columns
+    are those of the customer-day activity (row, delivered and request
+    counts, rides, requests, first and last time) plus ``joining_ts``, the
+    latest joining date among the copies. Both the pre-joining features and
+    the post-joining daily totals are built from this one aggregate, so the
+    programme window is scanned and joined to the roster once.
+    """
+    period = (
+        F.when(F.col("created_date") < F.col("joining_date"), F.lit("pre"))
+        .when(F.col("created_date") > F.col("joining_date"), F.lit("post"))
+    )
+    return (
+        copies.withColumn("period", period)
+        .filter(F.col("period").isNotNull())
+        .groupBy("customer_request_id", F.to_date("created_date").alias("created_date"), "period")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum(delivered_flag()).cast("bigint").alias("delivered"),
+            F.sum(status_request_flag()).cast("bigint").alias("status_requests"),
+            F.sum(ride_count()).cast("bigint").alias("rides"),
+            F.sum(request_count()).cast("bigint").alias("requests"),
+            F.min("created_date").alias("first_ts"),
+            F.max("created_date").alias("last_ts"),
+            F.max("joining_date").alias("joining_ts"),
+        )
+    )
+
+
 def target_day_partials(post_copies: DataFrame) -> DataFrame:
     """Post-joining copies summed per (calendar day, customer).
 

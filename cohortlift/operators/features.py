@@ -97,16 +97,15 @@ def _period_columns(first: Column, last: Column) -> dict[str, Column]:
     return {"period_days": period}
 
 
-def customer_features(rides: DataFrame, customer_col: str = "customer_request_id") -> DataFrame:
-    """The full feature table, one row per customer with rows.
-
-    ``recency`` is measured from the latest ``created_date`` over *all* the
-    given rows, so the caller chooses the population by choosing the rows.
-    Elapsed days count whole 24-hour periods. ``avg_time_between_delivered``
-    is the closed formula ``period_days / (delivered_orders - 1)``, or
-    ``period_days`` with at most one delivery.
+def features_from_daily(daily: DataFrame, reference: Column, customer_col: str = "customer_request_id") -> DataFrame:
+    """The full feature table from (customer, day) activity and a reference instant.
+
+    ``daily`` has the columns of :func:`customer_daily_activity`; ``reference``
+    is the instant recency is measured from. Elapsed days count whole 24-hour
+    periods. ``avg_time_between_delivered`` is the closed formula
+    ``period_days / (delivered_orders - 1)``, or ``period_days`` with at most
+    one delivery.
     """
-    daily = customer_daily_activity(rides, customer_col)
     per_customer = daily.groupBy(customer_col).agg(
         F.min("first_ts").alias("first_order_date"),
         F.max("last_ts").alias("last_order_date"),
@@ -115,10 +114,6 @@ def customer_features(rides: DataFrame, customer_col: str = "customer_request_id
         F.count(F.lit(1)).alias("request_days"),
         F.coalesce(F.var_samp("delivered"), F.lit(0.0)).alias("variance_delivered_daily"),
     )
-    # The reference instant comes from the rows themselves: a one-column scan
-    # with a partial max, computed once, rather than a second run of both
-    # aggregations.
-    reference = one_row(rides.filter(F.col("created_date").isNotNull()).agg(F.max("created_date").alias("m")))["m"]
     out = per_customer.withColumns(
         {
             "recency": elapsed_days(F.col("last_order_date"), reference),
@@ -139,3 +134,21 @@ def customer_features(rides: DataFrame, customer_col: str = "customer_request_id
     )
     cols = [c if c != "customer_request_id" else customer_col for c in FEATURE_TABLE_COLUMNS]
     return out.select(*cols)
+
+
+def latest_instant(daily: DataFrame) -> Column:
+    """The latest timestamp of (customer, day) activity, as a constant."""
+    return one_row(daily.agg(F.max("last_ts").alias("m")))["m"]
+
+
+def customer_features(rides: DataFrame, customer_col: str = "customer_request_id") -> DataFrame:
+    """The full feature table, one row per customer with rows.
+
+    ``recency`` is measured from the latest ``created_date`` over *all* the
+    given rows, so the caller chooses the population by choosing the rows.
+    """
+    # The reference instant comes from the rows themselves: a one-column scan
+    # with a partial max, computed once, rather than a second run of both
+    # aggregations.
+    reference = one_row(rides.filter(F.col("created_date").isNotNull()).agg(F.max("created_date").alias("m")))["m"]
+    return features_from_daily(customer_daily_activity(rides, customer_col), reference, customer_col)

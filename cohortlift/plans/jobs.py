@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.functions.time import ntz
-from cohortlift.operators import attribution as attr
 from cohortlift.operators import quality as Q
 from cohortlift.operators import reports as R
 from cohortlift.operators.approx import approx_cluster_daily_customers as approx_customers
@@ -31,7 +30,8 @@ from cohortlift.operators.features import (
     FEATURE_TABLE_COLUMNS,
     FEATURES,
     PROFILE_COLUMNS,
-    customer_features,
+    features_from_daily,
+    latest_instant,
 )
 from cohortlift.operators.features import customer_daily_activity as daily_activity
 from cohortlift.operators.outliers import feature_stats
@@ -205,8 +205,7 @@ def target_daily_activity(
 ) -> DataFrame:
     """Store and return post-joining daily totals per targeted customer."""
     store = _store(spark, store)
-    t = Tables(spark, tables_dir)
-    daily = P.target_daily_activity(t.rides(), t.roster(), _assignments(spark, tables_dir, config), config)
+    daily = _target_daily(spark, tables_dir, config)
     stored = store.replace("target_daily", daily, max_records_per_file=config.batch_rows, skip_if_empty=True)
     if stored is None:
         return store.read("target_daily") if store.has("target_daily") else daily
@@ -215,7 +214,7 @@ def target_daily_activity(
 
 def _target_daily(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return P.target_daily_activity(t.rides(), t.roster(), _assignments(spark, tables_dir, config), config)
+    return P.assign_and_total(t.rides(), t.roster(), t.profiles(), config)[1]
 
 
 # -- baseline and lift ---------------------------------------------------
@@ -315,17 +314,18 @@ def pre_post_daily_rates(spark: SparkSession, tables_dir: str, config: RunConfig
 def unassigned_targets(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Rostered customers with no segment from their pre-joining history."""
     t = Tables(spark, tables_dir)
-    assignments = _assignments(spark, tables_dir, config)
-    daily = P.target_daily_activity(t.rides(), t.roster(), assignments, config)
+    assignments, daily = P.assign_and_total(t.rides(), t.roster(), t.profiles(), config)
     return R.unassigned_targets(t.roster(), P.target_window(t.rides(), config), assignments, daily)
 
 
 def target_cluster_migration(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Segment each target resembled before joining and after."""
     t = Tables(spark, tables_dir)
-    copies = P.target_copies(t.rides(), t.roster(), config)
-    pre = P.assign_to_profiles(customer_features(attr.pre_join(copies)), t.profiles(), ("customer_request_id",))
-    post = P.assign_to_profiles(customer_features(attr.post_join(copies)), t.profiles(), ("customer_request_id",))
+    grain = P.target_grain(t.rides(), t.roster(), config)
+    post_grain = grain.filter(F.col("period") == "post")
+    pre = P.assign_to_profiles(P.pre_features_from_grain(grain), t.profiles(), ("customer_request_id",))
+    post_features = features_from_daily(post_grain, latest_instant(post_grain))
+    post = P.assign_to_profiles(post_features, t.profiles(), ("customer_request_id",))
     return R.cluster_migration(pre, post)
 
 

@@ -34,6 +34,8 @@ from cohortlift.operators.features import (
     PROFILE_COLUMNS,
     TARGET_FEATURE_COLUMNS,
     customer_features,
+    features_from_daily,
+    latest_instant,
 )
 from cohortlift.operators.outliers import flag_outliers
 from cohortlift.operators.scaling import minmax_bounds, minmax_scale, standardize
@@ -135,9 +137,31 @@ def target_copies(rides: DataFrame, roster: DataFrame, config: RunConfig = DEFAU
     return attr.target_copies(target_window(rides, config), roster_pairs(roster))
 
 
+def target_grain(rides: DataFrame, roster: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Programme-window copies summed per (customer, day, pre/post period)."""
+    return attr.target_day_grain(target_copies(rides, roster, config))
+
+
+def pre_features_from_grain(grain: DataFrame) -> DataFrame:
+    """Features from the pre-joining part of the grain.
+
+    Recency counts from the latest pre-joining ride of any target.
+    """
+    pre = grain.filter(F.col("period") == "pre")
+    return features_from_daily(pre, latest_instant(pre))
+
+
+def post_daily_from_grain(grain: DataFrame, assignments: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Post-joining daily totals from the grain, tagged with the assigned segment."""
+    post = grain.filter(F.col("period") == "post").select(
+        "created_date", "customer_request_id", "rides", "requests", "joining_ts"
+    )
+    return attr.finish_target_daily(post, assignments, config.default_cluster)
+
+
 def target_pre_features(rides: DataFrame, roster: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Features of targeted customers from their rides before joining."""
-    return customer_features(attr.pre_join(target_copies(rides, roster, config)))
+    return pre_features_from_grain(target_grain(rides, roster, config))
 
 
 def scaled_profiles(profiles: DataFrame) -> tuple[DataFrame, list]:
@@ -169,8 +193,23 @@ def target_daily_activity(
     """Post-joining rides and requests per day and targeted customer."""
     require_columns(assignments, {"assigned_cluster": T.IntegerType()}, "target assignments")
     require_columns(rides, {"customer_request_id": T.LongType()}, "rides")
-    post = attr.post_join(target_copies(rides, roster, config))
-    return attr.target_daily_totals(post, assignments, config.default_cluster)
+    return post_daily_from_grain(target_grain(rides, roster, config), assignments, config)
+
+
+def assign_and_total(
+    rides: DataFrame, roster: DataFrame, profiles: DataFrame, config: RunConfig = DEFAULT_RUN
+) -> tuple[DataFrame, DataFrame]:
+    """Assignments and post-joining daily totals from one pass over the window.
+
+    Both come from the same (customer, day, period) grain, so the window is
+    scanned and joined to the roster once. The grain (targeted customer-days,
+    far smaller than the window) is checkpointed to the shared checkpoint
+    folder so both branches read it instead of recomputing it.
+    """
+    workspace_root(rides.sparkSession)
+    grain = target_grain(rides, roster, config).checkpoint()
+    assigned = assign_to_profiles(pre_features_from_grain(grain), profiles, TARGET_FEATURE_COLUMNS)
+    return assigned, post_daily_from_grain(grain, assigned, config)
 
 
 # -- 5. baseline ---------------------------------------------------------
