@@ -28,25 +28,44 @@ def collect_centres(centres: DataFrame, cols: Sequence[str], label_col: str = "c
     return [(int(r[0]), [float(v) for v in r[1:]]) for r in rows]
 
 
+def _double(v: float) -> str:
+    """A double literal in SQL text that parses back to exactly ``v``."""
+    v = float(v)
+    if math.isfinite(v):
+        return f"({v!r}D)"
+    return f"CAST('{v}' AS DOUBLE)"
+
+
+def _distance_sql(cols: Sequence[str], vector: Sequence[float]) -> str:
+    terms = [f"(`{c}` - {_double(v)}) * (`{c}` - {_double(v)})" for c, v in zip(cols, vector, strict=True)]
+    return f"sqrt({' + '.join(terms)})"
+
+
+def _items_sql(cols: Sequence[str], centres: Centres) -> str:
+    items = [
+        f"named_struct('distance', {_distance_sql(cols, vec)}, 'cluster', {int(label)})" for label, vec in centres
+    ]
+    return f"array({', '.join(items)})"
+
+
+# The expressions are written as one SQL text each: a model with k centres
+# and d features is k * d terms, and building them as a single parsed
+# expression costs one call instead of several per term.
+
+
 def distance_to(cols: Sequence[str], vector: Sequence[float]) -> Column:
     """Euclidean distance from the row's ``cols`` to a fixed vector."""
-    terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, vector, strict=True)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return F.sqrt(total)
+    return F.expr(_distance_sql(cols, vector))
 
 
 def _ranked(cols: Sequence[str], centres: Centres) -> Column:
     """Array of ``struct(distance, cluster)`` sorted nearest first, ties by label."""
-    items = [F.struct(distance_to(cols, vec).alias("distance"), F.lit(label).alias("cluster")) for label, vec in centres]
-    return F.array_sort(F.array(*items))
+    return F.expr(f"array_sort({_items_sql(cols, centres)})")
 
 
 def nearest_label(cols: Sequence[str], centres: Centres) -> Column:
     """Label of the nearest centre; equal distances go to the lower label."""
-    items = [F.struct(distance_to(cols, vec).alias("distance"), F.lit(label).alias("cluster")) for label, vec in centres]
-    return F.array_min(F.array(*items))["cluster"]
+    return F.expr(f"array_min({_items_sql(cols, centres)}).cluster")
 
 
 def centre_distances(
