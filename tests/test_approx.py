@@ -16,7 +16,9 @@ def _rank_ok(values, q, got, tol=0.01):
     values = sorted(values)
     n = len(values)
     exact = max(1, math.ceil(q * n))
-    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    # Values are compared to 1e-12: the two engines may differ in the last bits
+    # of a computed feature such as a variance.
+    ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, got, rel_tol=1e-12, abs_tol=1e-12)]
     return bool(ranks) and min(abs(r - exact) for r in ranks) <= tol * n
 
 
