@@ -29,7 +29,7 @@ from cohortlift.llm.repeats import extended, with_columns
 
 #: Bytes of text encoded at once, and words remembered by a worker.
 CHUNK_BYTES = 1 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 
 WORD_END = "</w>"
 #: Python also splits at these four control characters, the tokenizer doesn't.
@@ -57,7 +57,7 @@ class Codec:
         spec = json.loads(tokenizer_json)
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.signs = byte_signs()
+        self.signs = dict(enumerate(byte_signs()))
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(split)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -71,9 +71,10 @@ class Codec:
         self.parts = self._parts()
         self.fits: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            if len(token) == 1 or i in self.parts:
-                self.automaton.add_word(token, (len(token), i))
+        self.matches = {token: i for token, i in self.ids.items() if len(token) == 1 or i in self.parts}
+        self.longest = max(map(len, self.matches))
+        for token, i in self.matches.items():
+            self.automaton.add_word(token, i)
         self.automaton.make_automaton()
         names = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
         texts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
@@ -129,38 +130,40 @@ class Codec:
             else:
                 before, right = (of_right[0], 2), of_right[1]
 
+    def _fits(self, a: int, b: int) -> bool:
+        fits = self.fits.get((a, b))
+        if fits is None:
+            fits = self.fits[a, b] = self._fit(a, b)
+        return fits
+
     def piece(self, signs: str) -> list[int]:
         """Token ids of one piece, its last sign in the range of word ends."""
-        whole = self.ids.get(signs)
-        if whole is not None and (len(signs) == 1 or whole in self.parts):
+        whole = self.matches.get(signs)
+        if whole is not None:
             return [whole]
-        found: list[list[tuple[int, int]]] = [[] for _ in signs]
-        for end, (length, token) in self.automaton.iter(signs):
-            found[end - length + 1].append((length, token))
-        n, at, chosen, dead = len(signs), 0, [], set()
-        tries = [found[0]]
+        n, at = len(signs), 0
+        chosen: list[int] = []
+        sizes: list[int] = []
+        dead: set[int] = set()
+        length = self.automaton.longest_prefix(signs)
         while at < n:
-            options = tries[-1]
-            while options:
-                length, token = options.pop()
-                if at + length in dead:
-                    continue
-                if chosen:
-                    pair = (chosen[-1][1], token)
-                    fits = self.fits.get(pair)
-                    if fits is None:
-                        fits = self.fits[pair] = self._fit(*pair)
-                    if not fits:
-                        continue
-                chosen.append((length, token))
+            while length:
+                token = self.matches.get(signs[at : at + length])
+                if token is not None and at + length not in dead and (not chosen or self._fits(chosen[-1], token)):
+                    break
+                length -= 1
+            if length:
+                chosen.append(token)
+                sizes.append(length)
                 at += length
-                tries.append(list(found[at]) if at < n else [])
-                break
+                length = self.automaton.longest_prefix(signs[at : at + self.longest])
             else:
                 dead.add(at)
-                tries.pop()
-                at -= chosen.pop()[0]
-        return [token for _, token in chosen]
+                chosen.pop()
+                length = sizes.pop()
+                at -= length
+                length -= 1
+        return chosen
 
     def word(self, word: str) -> bytes:
         """Token ids, as 32-bit integers, of a stretch without white space."""
@@ -173,7 +176,7 @@ class Codec:
             for piece in self.pieces.findall(plain):
                 found = self.known_pieces.get(piece)
                 if found is None:
-                    signs = "".join([self.signs[b] for b in piece.encode()])
+                    signs = piece.encode().decode("latin-1").translate(self.signs)
                     tokens = self.piece(signs[:-1] + chr(self.END_SIGNS + ord(signs[-1])))
                     found = self.known_pieces[piece] = array("i", tokens).tobytes()
                 ids.append(found)

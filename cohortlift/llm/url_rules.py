@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.storage import stored
@@ -138,7 +138,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = CRAWL_RULES) -> DataFra
     listed = listed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     examples = listed.where("_listed is not null").select("tokens", F.col("_listed.verdict").alias("verdict"))
     open_pages = listed.where("_listed is null")
-    mined = mined_verdicts(open_pages, mine_rules(examples))
+    mined = stored(mined_verdicts(open_pages, mine_rules(examples)), "mined")
     verdict = F.coalesce(F.col("_listed.verdict"), F.col("mined"), F.lit(DEFAULT))
     return (
         listed.join(mined, "tokens", "left")
