@@ -29,7 +29,7 @@ from cohortlift.llm.repeats import extended, with_columns
 
 #: Bytes of text encoded at once, and words remembered by a worker.
 CHUNK_BYTES = 1 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 
 WORD_END = "</w>"
 #: Python also splits at these four control characters, the tokenizer doesn't.
@@ -45,7 +45,7 @@ def byte_signs() -> list[str]:
 
 
 class Codec:
-    """Encodes words with one tokenizer file and decodes token ids.
+    """Encodes words with one tokenizer file.
 
     Word ends are part of the alphabet: the last sign of a word is moved to a
     range of its own, so ``e`` inside of a word and at its end are two signs.
@@ -76,10 +76,6 @@ class Codec:
         for token, i in self.matches.items():
             self.automaton.add_word(token, i)
         self.automaton.make_automaton()
-        names = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
-        texts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
-        self.text = np.frombuffer(b"".join(texts), np.uint8)
-        self.text_at = np.append(0, np.cumsum([len(t) for t in texts]))
         self.known: dict[str, bytes] = {}
         self.known_pieces: dict[str, bytes] = {}
 
@@ -202,6 +198,18 @@ class Codec:
         if len(self.fits) > KNOWN_WORDS:
             self.fits = {}
 
+
+class TokenTexts:
+    """All token texts in one table, each followed by a space, and where each begins."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        spec = json.loads(tokenizer_json)
+        names = {i: token for token, i in spec["model"]["vocab"].items()}
+        names |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+        texts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.text_at = np.append(0, np.cumsum([len(t) for t in texts]))
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes and offsets of the rows' token texts, joined by one space, from the table of token texts."""
         begin, length = self.text_at[ids], np.diff(self.text_at)[ids]
@@ -219,6 +227,12 @@ def codec(tokenizer_json: str) -> Codec:
     return Codec(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def token_texts(tokenizer_json: str) -> TokenTexts:
+    """One table for each worker and tokenizer."""
+    return TokenTexts(tokenizer_json)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], size_of: str, limit: int) -> Iterator[pa.Table]:
     """The rows again, in tables of about ``limit`` bytes of column ``size_of`` (one row at least)."""
     for batch in batches:
@@ -266,7 +280,7 @@ def decode_tokens(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     schema = extended(tokens, decoded=T.StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(source)
+        own = token_texts(source)
         for table in chunks(batches, "token_ids", CHUNK_BYTES):
             lists = table["token_ids"].combine_chunks()
             lengths = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy()

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from cohortlift.llm.bpe import chunks
 from cohortlift.llm.repeats import extended, with_columns
-from cohortlift.llm.storage import stored
+from cohortlift.llm.storage import stored, task_count
 
 #: Labelled documents that the model is fitted on, at most.
 FITTED_DOCUMENTS = 20_000
@@ -110,7 +110,7 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, features: list[str], steps
         step = np.linalg.solve(curve + np.diag(penalty), slope)
         step = np.clip(step, -1, 1)
         weights, thresholds = weights + step[:n_weights], thresholds + step[n_weights:]
-        if np.abs(step).max(initial=0) < 1e-6:
+        if np.abs(step).max(initial=0) < 1e-3:
             break
     return OrdinalModel(features, weights, np.maximum.accumulate(thresholds))
 
@@ -124,7 +124,7 @@ def fit_toxicity(labelled: DataFrame, most: int = FITTED_DOCUMENTS) -> OrdinalMo
     can be learnt, and every text gets the rows' mean grade.
     """
     graded = labelled.where("grade is not null").select("text", "grade")
-    sample = stored(graded.orderBy(F.xxhash64("text", "grade")).limit(most), "labelled")
+    sample = stored(graded.orderBy(F.xxhash64("text", "grade")).limit(most).repartition(task_count(labelled)), "labelled")
     features = telling_features(sample)
     found = sample.mapInArrow(_hits(features, sample), "grade int, hits array<int>").collect()
     rows = np.zeros((len(found), len(features)))
