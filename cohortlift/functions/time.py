@@ -53,18 +53,31 @@ def format_day(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyy-MM-dd")
 
 
+def _between(start: Column | str, end: Column | str) -> Column:
+    """The interval between two wall-clock times, whatever the session's time zone."""
+    return _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``, negative when reversed."""
+    part = lambda name: F.extract(F.lit(name), _between(start, end)).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), _between(start, end))
+    whole = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return whole * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Complete 24-hour periods from ``start`` to ``end``.
 
     23:00 to 01:00 the next day is 0 periods; a calendar-day difference would
     give 1.
     """
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    return F.extract(F.lit("DAY"), _between(start, end)).cast("bigint")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` with fractions, negative when reversed."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3_600_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
 def week_start(d: Column | str) -> Column:

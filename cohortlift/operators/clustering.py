@@ -109,7 +109,7 @@ def fit_kmeans(
     k: int = 5,
     seed: int = 42,
     starts: int = 10,
-    max_iter: int = 300,
+    max_iter: int = 10_000,
     tol: float = 1e-9,
     parallel_starts: int | None = None,
     rows_per_partition: int = 100_000,
@@ -120,7 +120,8 @@ def fit_kmeans(
     Keeps the start with the lowest within-cluster sum of squares, the first
     one on a tie. Each start runs MLlib's distributed Lloyd iterations until no
     centre moves by more than ``tol``, which on real data means no label
-    changes. Starts run concurrently as independent Spark jobs over the same
+    changes; a start that needs more than ``max_iter`` iterations is an error.
+    Starts run concurrently as independent Spark jobs over the same
     cached vectors; a start's result does not depend on the others.
 
     Each Lloyd iteration is one Spark job, so on small inputs job latency, not
@@ -149,6 +150,8 @@ def fit_kmeans(
     records = []
     for i, model in fitted:
         summary = model.summary
+        if summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means start {i} has not converged after {max_iter} iterations; raise max_iter")
         records.append(
             {
                 "start": i,

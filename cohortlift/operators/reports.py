@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlift.functions.status import ride_count
-from cohortlift.functions.time import ntz, week_start
+from cohortlift.functions.time import micros_between, ntz, week_start
 
 
 def _sum0(c: str) -> Column:
@@ -218,8 +218,8 @@ def pre_post_daily_rates(window_rides: DataFrame, pairs: DataFrame, start: date,
         )
     )
     day_us = F.lit(86_400_000_000.0)
-    pre_days = F.greatest(F.timestamp_diff("MICROSECOND", ntz(start), F.col("joining_date")) / day_us, F.lit(0.0))
-    post_days = F.greatest(F.timestamp_diff("MICROSECOND", F.col("joining_date"), ntz(end_exclusive)) / day_us, F.lit(0.0))
+    pre_days = F.greatest(micros_between(ntz(start), "joining_date") / day_us, F.lit(0.0))
+    post_days = F.greatest(micros_between("joining_date", ntz(end_exclusive)) / day_us, F.lit(0.0))
     out = roster.join(sums, ["customer_request_id", "joining_date"], "left").select(
         F.col("customer_request_id").alias("customer_id"),
         "joining_date",

@@ -495,7 +495,8 @@ def ride_feed_current_state(spark: SparkSession, tables_dir: str, store: TableSt
         merged = merge_current_state(store.read("feed_current_state"), valid)
     else:
         merged = current_state(valid)
-    return store.replace("feed_current_state", merged)
+    columns = [c for c in merged.columns if c != "offsets"]
+    return store.replace("feed_current_state", merged).select(*columns)
 
 
 def ride_feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

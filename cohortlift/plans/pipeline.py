@@ -119,7 +119,7 @@ def segment_population(snapshot: DataFrame, config: RunConfig = DEFAULT_RUN) ->
     kept = flagged.filter(~F.col("is_outlier")).drop("max_abs_z", "is_outlier")
     z = standardize(kept, FEATURES, "z_", keep=FEATURE_TABLE_COLUMNS).checkpoint()
     fit = fit_kmeans(
-        z.select(*Z_FEATURES), Z_FEATURES, config.k, config.seed, config.starts, config.max_iter, rows=int(counts["kept"])
+        z.select(*Z_FEATURES), Z_FEATURES, config.k, config.seed, config.starts, rows=int(counts["kept"])
     )
     labelled = z.select(*FEATURE_TABLE_COLUMNS, nearest_label(Z_FEATURES, fit.centres).cast("int").alias("cluster"))
     log.info("outlier filter dropped %d customers and kept %d", counts["dropped"], counts["kept"])

@@ -2,10 +2,10 @@
 
 ``ride_feed_stream_ingest`` appends typed rides and drops replays. A replay
 repeats a message's request id and payload text, so message identity is the
-request id plus a SHA-256 of the payload; a streaming aggregation keeps the
-first message of every identity in the state store (RocksDB on a cluster), and
-each micro-batch appends only identities whose first offset lies beyond the
-offsets already ingested. Rejected messages go to a quarantine table through
+request id plus a SHA-256 of the payload. Each micro-batch appends the first
+copy of every identity it holds, and reading keeps the smallest offset of each
+across batches, so neither the order of arrival nor a restart matters and the
+stream holds no state. Rejected messages go to a quarantine table through
 Spark's exactly-once file sink.
 
 ``ride_feed_stream_daily_counts`` keeps the latest message per request in
@@ -50,7 +50,7 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-_HIGH_WATER_SCHEMA = T.StructType([T.StructField("high_water", T.LongType())])
+_INGESTED_SCHEMA = T.StructType([*RIDE_ROW_SCHEMA.fields, T.StructField("payload_sha", T.StringType())])
 
 
 def _feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int) -> DataFrame:
@@ -66,7 +66,7 @@ def ride_feed_stream_ingest(
 ) -> DataFrame:
     """Ingest the feed until caught up; return the typed ride table without replays.
 
-    The feed is read in offset order. Updates (same request, different
+    Files may arrive in any order. Updates (same request, different
     payload) are all kept; among replays only the smallest offset is kept.
     """
     store = store if store is not None else default_store(spark)
@@ -82,31 +82,19 @@ def ride_feed_stream_ingest(
         f"feed_quarantine_{abs(hash(store.root))}",
     )
 
-    rides_name, water_name = "feed_rides", "feed_rides_high_water"
-    first = F.min_by(F.struct(*PARSED_COLUMNS), F.col("feed_offset"))
-    identities = (
-        parsed.filter(F.col("reason").isNull())
-        .groupBy("request_id", F.sha2(F.col("payload"), 256).alias("payload_sha"))
-        .agg(first.alias("first"), F.min("feed_offset").alias("first_offset"), F.max("feed_offset").alias("last_offset"))
-    )
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        session = df.sparkSession
-        previous = store.read_parts(water_name, _HIGH_WATER_SCHEMA, before=batch_id).agg(F.max("high_water")).collect()
-        water = previous[0][0] if previous and previous[0][0] is not None else -(2**63)
-        fresh = df.filter(F.col("first_offset") > F.lit(water)).select("first.*")
-        store.write_part(rides_name, batch_id, fresh)
-        top = df.agg(F.max("last_offset")).collect()[0][0]
-        new_water = max(water, top) if top is not None else water
-        store.write_part(water_name, batch_id, session.createDataFrame([(new_water,)], _HIGH_WATER_SCHEMA))
-
+    valid = parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS, F.sha2("payload", 256).alias("payload_sha"))
     run_until_caught_up(
-        identities.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
+        valid.writeStream.foreachBatch(lambda df, batch_id: store.write_part("feed_rides", batch_id, first_copies(df)))
         .option("checkpointLocation", checkpoint_location(store, "feed_rides")),
         f"feed_rides_{abs(hash(store.root))}",
     )
-    return store.read_parts(rides_name, RIDE_ROW_SCHEMA)
+    return first_copies(store.read_parts("feed_rides", _INGESTED_SCHEMA)).select(*PARSED_COLUMNS)
+
+
+def first_copies(rides: DataFrame) -> DataFrame:
+    """Of messages with the same request and payload, the one with the smallest offset."""
+    first = F.min_by(F.struct(*PARSED_COLUMNS), F.col("feed_offset")).alias("first")
+    return rides.groupBy("request_id", "payload_sha").agg(first).select("first.*", "payload_sha")
 
 
 def read_stream_quarantine(spark: SparkSession, store: TableStore) -> DataFrame:
