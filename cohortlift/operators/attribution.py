@@ -41,14 +41,27 @@ LIFT_COLUMNS = TARGET_DAILY_COLUMNS + (
 )
 
 
+# A customer's rides are dealt to this many join keys by their time.
+RIDE_SPREAD = 16
+
+
 def target_copies(rides: DataFrame, pairs: DataFrame) -> DataFrame:
     """One copy of each ride per roster pair of its customer, with ``joining_date``.
 
-    An inner equi join on the customer; adaptive execution broadcasts the
-    roster when it measures small and splits skewed customers otherwise.
+    Adaptive execution broadcasts the roster when it measures small. Otherwise
+    rides are shuffled by customer and a slice of their time, so a customer
+    holding a large share of all rows is spread over several tasks. The slice
+    isn't part of any later grouping: rows are partially summed and shuffled
+    again after the join, which also lets adaptive execution split a slice
+    that is still too large.
     """
-    roster = pairs.select(F.col("customer_id").alias("customer_request_id"), "joining_date")
-    return rides.join(roster, "customer_request_id", "inner")
+    roster = pairs.select(
+        F.col("customer_id").alias("customer_request_id"),
+        "joining_date",
+        F.explode(F.sequence(F.lit(0), F.lit(RIDE_SPREAD - 1))).alias("_slice"),
+    )
+    sliced = rides.withColumn("_slice", F.pmod(F.xxhash64("created_date"), F.lit(RIDE_SPREAD)).cast("int"))
+    return sliced.join(roster, ["customer_request_id", "_slice"], "inner").drop("_slice")
 
 
 def pre_join(copies: DataFrame) -> DataFrame:

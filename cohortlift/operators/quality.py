@@ -14,16 +14,33 @@ from cohortlift.functions.time import hours_between
 
 
 def daily_ride_volume(rides: DataFrame) -> DataFrame:
-    """Rows, distinct requests and customers, delivered rows and rides per day."""
-    return (
+    """Rows, distinct requests and customers, delivered rows and rides per day.
+
+    Rows are summed per request, then per customer, then per day, so distinct
+    values are counted as rows. A request belongs to one customer: copies of a
+    request are equal.
+    """
+    day = F.to_date("created_date").alias("created_date")
+    requests = (
         rides.filter(F.col("created_date").isNotNull())
-        .groupBy(F.to_date("created_date").alias("created_date"))
+        .groupBy(day, "customer_request_id", "request_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("request_id").alias("distinct_requests"),
-            F.count_distinct("customer_request_id").alias("customers"),
             F.count_if(F.col("status") == DELIVERED).alias("delivered"),
-            F.sum(ride_count()).cast("bigint").alias("rides"),
+            F.sum(ride_count()).alias("rides"),
+        )
+    )
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("row_count", "delivered", "rides")]
+    customers = requests.groupBy("created_date", "customer_request_id").agg(
+        F.count("request_id").alias("distinct_requests"), *sums
+    )
+    return (
+        customers.groupBy("created_date")
+        .agg(
+            sums[0],
+            F.sum("distinct_requests").cast("bigint").alias("distinct_requests"),
+            F.count("customer_request_id").alias("customers"),
+            *sums[1:],
         )
         .withColumn("repeated_rows", F.col("row_count") - F.col("distinct_requests"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.functions.status import ride_count
 from cohortlift.functions.time import micros_between, ntz, week_start
+from cohortlift.operators.attribution import target_copies
 
 
 def _sum0(c: str) -> Column:
@@ -183,18 +184,14 @@ def roster_conflicts(roster: DataFrame) -> DataFrame:
 def target_ride_periods(window_rides: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per rostered customer: ride copies before, exactly at and after joining.
 
-    Rides are first counted per (customer, timestamp), so the pair join sees
-    at most one row per distinct ride time.
+    Customers without any ride in the window have three zeros.
     """
-    per_time = window_rides.groupBy("customer_request_id", "created_date").agg(F.count(F.lit(1)).alias("_n"))
-    roster = pairs.select(F.col("customer_id").alias("customer_request_id"), "joining_date")
-    copies = per_time.join(roster, "customer_request_id", "inner")
-    counts = copies.groupBy("customer_request_id").agg(
-        F.sum(F.when(F.col("created_date") < F.col("joining_date"), F.col("_n")).otherwise(0)).alias("pre_rows"),
-        F.sum(F.when(F.col("created_date") == F.col("joining_date"), F.col("_n")).otherwise(0)).alias("at_rows"),
-        F.sum(F.when(F.col("created_date") > F.col("joining_date"), F.col("_n")).otherwise(0)).alias("post_rows"),
+    counts = target_copies(window_rides, pairs).groupBy("customer_request_id").agg(
+        F.count_if(F.col("created_date") < F.col("joining_date")).alias("pre_rows"),
+        F.count_if(F.col("created_date") == F.col("joining_date")).alias("at_rows"),
+        F.count_if(F.col("created_date") > F.col("joining_date")).alias("post_rows"),
     )
-    customers = roster.select("customer_request_id").distinct()
+    customers = pairs.select(F.col("customer_id").alias("customer_request_id")).distinct()
     return customers.join(counts, "customer_request_id", "left").select(
         "customer_request_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pre_rows", "at_rows", "post_rows")],
@@ -207,14 +204,13 @@ def pre_post_daily_rates(window_rides: DataFrame, pairs: DataFrame, start: date,
     Interval lengths are exact in days (fractions kept); a rate is null when
     its interval is empty.
     """
-    per_time = window_rides.groupBy("customer_request_id", "created_date").agg(F.sum(ride_count()).alias("_r"))
     roster = pairs.select(F.col("customer_id").alias("customer_request_id"), "joining_date")
     sums = (
-        per_time.join(roster, "customer_request_id", "inner")
+        target_copies(window_rides, pairs)
         .groupBy("customer_request_id", "joining_date")
         .agg(
-            F.sum(F.when(F.col("created_date") < F.col("joining_date"), F.col("_r")).otherwise(0)).alias("pre_rides"),
-            F.sum(F.when(F.col("created_date") > F.col("joining_date"), F.col("_r")).otherwise(0)).alias("post_rides"),
+            F.sum(F.when(F.col("created_date") < F.col("joining_date"), ride_count())).alias("pre_rides"),
+            F.sum(F.when(F.col("created_date") > F.col("joining_date"), ride_count())).alias("post_rides"),
         )
     )
     day_us = F.lit(86_400_000_000.0)

@@ -19,6 +19,7 @@ from cohortlift.operators import quality as Q
 from cohortlift.operators import reports as R
 from cohortlift.operators.approx import approx_cluster_daily_customers as approx_customers
 from cohortlift.operators.approx import feature_quantiles, grouped_quantiles
+from cohortlift.operators.attribution import attach_segment, baseline_from_customer_days, customer_day_totals
 from cohortlift.operators.clustering import (
     centre_distances,
     cluster_fit_quality,
@@ -48,7 +49,7 @@ from cohortlift.sources.feed import (
 from cohortlift.plans import pipeline as P
 from cohortlift.plans.config import DEFAULT_RUN, RunConfig
 from cohortlift.sources.scans import roster_pairs, scan_date_range, scan_target_rides
-from cohortlift.sources.store import TableStore, default_store
+from cohortlift.sources.store import TableStore, default_store, materialized
 from cohortlift.sources.tables import RIDE_SCHEMA, Tables, require_columns
 
 
@@ -79,14 +80,16 @@ def ride_requests_load(spark: SparkSession, tables_dir: str, store: TableStore |
     """Load the raw extract under its declared schema into a day-partitioned table.
 
     Fails when a required column is missing or mistyped; other columns pass
-    through unchanged. Rows without a date go to the null-day partition.
+    through unchanged. Rows without a date go to the null-day partition. Rows
+    are gathered by day before writing, so each day has few, evenly sized files.
     """
     raw = Tables(spark, tables_dir).read("ride_requests")
     require_columns(raw, {f.name: f.dataType for f in RIDE_SCHEMA.fields if f.name in ("customer_request_id", "created_date", "status", "ride")}, "ride_requests")
     declared = [f.name for f in RIDE_SCHEMA.fields if f.name in raw.columns]
     extra = [c for c in raw.columns if c not in declared]
     loaded = raw.select(*declared, *extra, F.to_date("created_date").alias("ride_day"))
-    return _store(spark, store).replace("rides", loaded, partition_by=("ride_day",))
+    by_day = loaded.hint("rebalance", F.col("ride_day"))
+    return _store(spark, store).replace("rides", by_day, partition_by=("ride_day",), max_records_per_file=0)
 
 
 def population_snapshot(
@@ -109,6 +112,11 @@ def _features(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFr
     return P.population_features(P.population_snapshot(Tables(spark, tables_dir).rides(), config))
 
 
+def _stored_features(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
+    """Features for jobs that pass over them more than once."""
+    return materialized(_features(spark, tables_dir, config))
+
+
 def population_features(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Behaviour features per customer over the population window."""
     return _features(spark, tables_dir, config)
@@ -124,17 +132,17 @@ def customer_daily_activity(spark: SparkSession, tables_dir: str, config: RunCon
 
 def population_outliers(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Customers whose features lie beyond the z-score threshold."""
-    return P.population_outliers(_features(spark, tables_dir, config), config)
+    return P.population_outliers(_stored_features(spark, tables_dir, config), config)
 
 
 def outlier_counts(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Customers flagged and kept by the outlier filter, per feature and overall."""
-    return count_outliers(_features(spark, tables_dir, config), FEATURES, config.z_threshold)
+    return count_outliers(_stored_features(spark, tables_dir, config), FEATURES, config.z_threshold)
 
 
 def standardized_features(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Standardised clustering features of the outlier filter's survivors."""
-    return P.standardized_features(_features(spark, tables_dir, config), config)
+    return P.standardized_features(_stored_features(spark, tables_dir, config), config)
 
 
 def segment_population(
@@ -232,8 +240,13 @@ def cluster_daily_baseline(
     )
 
 
+def _stored_baseline(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
+    """The baseline (one row per day and segment) for jobs that read it more than once."""
+    return materialized(_baseline(spark, tables_dir, config))
+
+
 def _lift(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
-    return P.attribute_lift(_target_daily(spark, tables_dir, config), _baseline(spark, tables_dir, config))
+    return P.attribute_lift(_target_daily(spark, tables_dir, config), _stored_baseline(spark, tables_dir, config))
 
 
 def attribute_lift(
@@ -283,13 +296,13 @@ def lift_by_list(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAU
 
 def baseline_coverage(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Every target day classified as matched, lacking its segment, or dropped."""
-    return R.baseline_coverage(_target_daily(spark, tables_dir, config), _baseline(spark, tables_dir, config))
+    return R.baseline_coverage(_target_daily(spark, tables_dir, config), _stored_baseline(spark, tables_dir, config))
 
 
 def baseline_gap_days(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Segment-days of the population window without a baseline."""
     first, last = R.window_days(config.as_of, config.window_days)
-    return R.baseline_gap_days(_baseline(spark, tables_dir, config), first, last, config.k)
+    return R.baseline_gap_days(_stored_baseline(spark, tables_dir, config), first, last, config.k)
 
 
 # -- roster and target checks ---------------------------------------------
@@ -321,7 +334,7 @@ def unassigned_targets(spark: SparkSession, tables_dir: str, config: RunConfig =
 def target_cluster_migration(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Segment each target resembled before joining and after."""
     t = Tables(spark, tables_dir)
-    grain = P.target_grain(t.rides(), t.roster(), config)
+    grain = materialized(P.target_grain(t.rides(), t.roster(), config))
     post_grain = grain.filter(F.col("period") == "post")
     pre = P.assign_to_profiles(P.pre_features_from_grain(grain), t.profiles(), ("customer_request_id",))
     post_features = features_from_daily(post_grain, latest_instant(post_grain))
@@ -333,7 +346,7 @@ def target_cluster_migration(spark: SparkSession, tables_dir: str, config: RunCo
 def segment_summary_from_labels(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Per-segment mean profiles from current features and stored labels."""
     t = Tables(spark, tables_dir)
-    kept = P.survivors(_features(spark, tables_dir, config), config)
+    kept = P.survivors(_stored_features(spark, tables_dir, config), config)
     labelled = kept.join(t.labels(), "customer_request_id", "inner")
     return labelled.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(c) for c in PROFILE_COLUMNS]
@@ -342,7 +355,7 @@ def segment_summary_from_labels(spark: SparkSession, tables_dir: str, config: Ru
 
 def segment_fit_quality(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Size and tightness of the stored segments on today's standardised features."""
-    z = P.standardized_features(_features(spark, tables_dir, config), config)
+    z = P.standardized_features(_stored_features(spark, tables_dir, config), config)
     return cluster_fit_quality(z, Tables(spark, tables_dir).labels(), P.Z_FEATURES)
 
 
@@ -380,7 +393,7 @@ def segment_refit_warm_start(
     """
     store = _store(spark, store)
     t = Tables(spark, tables_dir)
-    kept = P.survivors(_features(spark, tables_dir, config), config).checkpoint()
+    kept = materialized(P.survivors(_stored_features(spark, tables_dir, config), config))
     stats = feature_stats(kept, FEATURES)
     z = standardize(kept, FEATURES, "z_", keep=FEATURE_TABLE_COLUMNS, stats=stats).checkpoint()
     start = collect_centres(standardize(t.profiles(), FEATURES, "z_", keep=("cluster",), stats=stats), P.Z_FEATURES)
@@ -408,11 +421,15 @@ def approx_target_daily_rides_quantiles(
 def cluster_daily_baseline_non_targets(
     spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
-    """Segment baseline without any rostered customer's rows."""
+    """Segment baseline without any rostered customer's rows.
+
+    Rostered customers are removed from the customer-day totals, not from single rides.
+    """
     t = Tables(spark, tables_dir)
     targets = t.roster().select(F.col("customer_id").alias("customer_request_id")).distinct()
-    rows = P.population_snapshot(t.rides(), config).join(targets, "customer_request_id", "left_anti")
-    return P.cluster_daily_baseline(rows, t.labels(), config)
+    days = customer_day_totals(P.population_snapshot(t.rides(), config))
+    others = days.join(targets, "customer_request_id", "left_anti")
+    return baseline_from_customer_days(attach_segment(others, t.labels(), config.default_cluster))
 
 
 def approx_cluster_daily_customers(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:

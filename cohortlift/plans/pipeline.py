@@ -41,7 +41,7 @@ from cohortlift.operators.outliers import flag_outliers
 from cohortlift.operators.scaling import minmax_bounds, minmax_scale, standardize
 from cohortlift.plans.config import DEFAULT_RUN, RunConfig
 from cohortlift.sources.scans import roster_pairs, scan_date_range, scan_trailing_window
-from cohortlift.sources.store import workspace_root
+from cohortlift.sources.store import materialized, workspace_root
 from cohortlift.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -161,7 +161,7 @@ def post_daily_from_grain(grain: DataFrame, assignments: DataFrame, config: RunC
 
 def target_pre_features(rides: DataFrame, roster: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Features of targeted customers from their rides before joining."""
-    return pre_features_from_grain(target_grain(rides, roster, config))
+    return pre_features_from_grain(materialized(target_grain(rides, roster, config)))
 
 
 def scaled_profiles(profiles: DataFrame) -> tuple[DataFrame, list]:
@@ -206,8 +206,7 @@ def assign_and_total(
     far smaller than the window) is checkpointed to the shared checkpoint
     folder so both branches read it instead of recomputing it.
     """
-    workspace_root(rides.sparkSession)
-    grain = target_grain(rides, roster, config).checkpoint()
+    grain = materialized(target_grain(rides, roster, config))
     assigned = assign_to_profiles(pre_features_from_grain(grain), profiles, TARGET_FEATURE_COLUMNS)
     return assigned, post_daily_from_grain(grain, assigned, config)
 
@@ -220,7 +219,10 @@ def cluster_daily_baseline(snapshot: DataFrame, labels: DataFrame, config: RunCo
 
 # -- 6. attribution ------------------------------------------------------
 def attribute_lift(target_daily: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The lookup view: target days with rounded baselines and the split."""
+    """The lookup view: target days with rounded baselines and the split.
+
+    ``baseline`` is read twice, so pass a stored one.
+    """
     return attr.split_lift(target_daily, baseline)
 
 

@@ -88,6 +88,12 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for results that are read several times."""
+    workspace_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_id() -> str:
     """Sortable unique id: nanosecond clock then random suffix."""
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
@@ -136,17 +142,18 @@ class TableStore:
         """Replace table ``name`` by ``df`` and return the stored table.
 
         Files hold at most ``max_records_per_file`` rows, the batch bound of
-        the downstream loaders. With ``skip_if_empty`` an empty ``df`` leaves
-        the stored table as it was and ``None`` is returned.
+        the downstream loaders; 0 sets no bound. With ``skip_if_empty`` an
+        empty ``df`` leaves the stored table as it was and ``None`` is
+        returned: the rows are written once and committed only if there are any.
         """
-        if skip_if_empty and df.isEmpty():
-            return None
         version = new_id()
         parts = list(partition_by)
         writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.root}/{name}/version={version}")
+        if skip_if_empty and self._read_version(name, version, df.schema, bool(parts)).isEmpty():
+            return None
         self._append_log(
             self._log_path(name),
             [(version, "replace", df.schema.json(), ",".join(parts), datetime.now())],
@@ -189,13 +196,10 @@ class TableStore:
 
         Every stored row whose day is present in ``df`` (or listed in
         ``replace_days``) is replaced by ``df``'s rows of that day; other days
-        stay. Merging the same rows again leaves the table unchanged.
+        stay. Rows without a day count as one more day. Merging the same rows
+        again leaves the table unchanged.
         """
         batch = "b" + new_id()
-        days = {r[0] for r in df.select(day_col).distinct().collect()}
-        if replace_days is not None:
-            days |= set(replace_days)
-        days.discard(None)
         (
             df.withColumn("batch", F.lit(batch))
             .write.mode("append")
@@ -203,15 +207,22 @@ class TableStore:
             .partitionBy("batch", day_col)
             .parquet(f"{self.root}/{name}/data")
         )
+        # The days are those of the written files, so the rows are computed once.
+        written = self._read_batches(name, df.schema).filter(F.col("batch") == batch)
+        days = {r[0] for r in written.select(day_col).distinct().collect()} | set(replace_days or ())
         if days:
             now = datetime.now()
             self._append_log(
                 self._day_log_path(name),
-                [(d, batch, day_col, df.schema.json(), now) for d in sorted(days)],
+                [(d, batch, day_col, df.schema.json(), now) for d in days],
                 _DAY_LOG_SCHEMA,
             )
         return self.read_days(name)
 
+    def _read_batches(self, name: str, schema: T.StructType) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(full).parquet(f"{self.root}/{name}/data")
+
     def read_days(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Current rows of a day-merged table: per day, its latest batch."""
         log = self._read_optional(self._day_log_path(name), _DAY_LOG_SCHEMA)
@@ -222,11 +233,11 @@ class TableStore:
         latest = log.orderBy(F.desc("batch")).limit(1).collect()[0]
         data_schema = T.StructType.fromJson(json.loads(latest.schema_json))
         key = latest.day_col
-        read_schema = T.StructType(data_schema.fields + [T.StructField("batch", T.StringType())])
-        data = self.spark.read.schema(read_schema).parquet(f"{self.root}/{name}/data")
+        data = self._read_batches(name, data_schema)
         # One row per day: bounded by the number of calendar days, so broadcast.
-        current = log.groupBy(F.col("day").alias(key)).agg(F.max("batch").alias("batch"))
-        return data.join(F.broadcast(current), [key, "batch"], "left_semi").select(*data_schema.fieldNames())
+        current = log.groupBy(F.col("day").alias("_day")).agg(F.max("batch").alias("_batch"))
+        latest_rows = (F.col("batch") == F.col("_batch")) & F.col(key).eqNullSafe(F.col("_day"))
+        return data.join(F.broadcast(current), latest_rows, "left_semi").select(*data_schema.fieldNames())
 
     # -- append-only parts, idempotent per part -------------------------
     def write_part(self, name: str, part: int, df: DataFrame, partition_by: Iterable[str] = ()) -> None:
@@ -265,10 +276,17 @@ class TableStore:
         """Record that ``task`` finished for ``run_key``."""
         self._append_log(f"{self.root}/_runs", [(run_key, task, datetime.now())], _RUN_LOG_SCHEMA)
 
+    def reopen(self, run_key: str) -> None:
+        """Count every task of ``run_key`` as unfinished from now on."""
+        self._append_log(f"{self.root}/_runs", [(run_key, None, datetime.now())], _RUN_LOG_SCHEMA)
+
     def finished_tasks(self, run_key: str) -> set[str]:
-        """Tasks recorded as finished for ``run_key`` (at most one per task)."""
+        """Tasks recorded as finished for ``run_key`` since it was last reopened."""
         log = self._read_optional(f"{self.root}/_runs", _RUN_LOG_SCHEMA)
         if log is None:
             return set()
-        rows = log.filter(F.col("run_key") == run_key).select("task").distinct().collect()
-        return {r.task for r in rows}
+        # One row per task name, and one without a name if the run was reopened.
+        rows = log.filter(F.col("run_key") == run_key).groupBy("task").agg(F.max("finished_at")).collect()
+        last = dict(map(tuple, rows))
+        reopened = last.pop(None, datetime.min)
+        return {task for task, at in last.items() if at > reopened}

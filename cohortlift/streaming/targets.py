@@ -77,9 +77,10 @@ def target_daily_activity_stream(
     store = store if store is not None else default_store(spark)
     t = Tables(spark, tables_dir)
     pairs = roster_pairs(t.roster()).checkpoint()
-    assignments = store.replace(
-        "target_assignments", P.assign_targets(t.rides(), t.roster(), t.profiles(), config)
-    ).select("customer_request_id", "assigned_cluster")
+    # Fixed when the stream first starts: a restart keeps every customer's segment.
+    if not store.has("target_assignments"):
+        store.replace("target_assignments", P.assign_targets(t.rides(), t.roster(), t.profiles(), config))
+    assignments = store.read("target_assignments").select("customer_request_id", "assigned_cluster")
     stream = (
         spark.readStream.schema(RIDE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from cohortlift.plans import jobs
+from cohortlift.plans import jobs, pipeline
+from cohortlift.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -25,3 +28,23 @@ def test_window_filter_reaches_the_scan(spark, data_root):
 def test_no_python_udf(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("name", ["target_ride_periods", "pre_post_daily_rates", "target_daily_activity_grain"])
+def test_single_rides_are_not_gathered_by_customer_alone(spark, data_root, name):
+    """With every join shuffled, a busy customer's rides reach the roster in several slices."""
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        if name == "target_daily_activity_grain":
+            df = pipeline.target_grain(tables.rides(), tables.roster())
+        else:
+            df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert sum("_slice" in keys for keys in dealt) == 2
+    # What is shuffled after that join is partly summed, under keys without the slice.
+    summed = plan[: plan.index("_slice")]
+    assert "partial_" in summed and "hashpartitioning(customer_request_id" in summed

@@ -58,3 +58,10 @@ def test_ride_load_rejects_a_mistyped_column(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "ride_requests.parquet"))
     with pytest.raises(SchemaError):
         jobs.ride_requests_load(spark, str(tmp_path))
+
+
+def test_merged_rows_without_a_day_are_kept(spark, store):
+    rows = spark.createDataFrame([(date(2024, 1, 1), 1), (None, 2)], "day date, id int")
+    store.merge_days("m", rows, "day")
+    assert {r.id for r in store.merge_days("m", rows.where("day is null"), "day").collect()} == {1, 2}
+    assert store.merge_days("m", rows.limit(0), "day").count() == 2
