@@ -1,13 +1,13 @@
 """Link documents whose five-word shingles overlap by four fifths or more.
 
 Two linked documents share many of the shingles that come first in hash
-order, so only these are compared across the corpus. What is left are families
-of documents around common text. Inside a family each document is a point: its
-shingles are hashed into groups and counted. Summed coordinate minima bound
-how much two points, or a point and a box of points, can share. A tree of such
-boxes leaves few pairs to compare shingle by shingle, and a search that never
-returns to documents already reached finds each component without going
-through all pairs of a family.
+order, so only documents with such a shingle in common are candidates. Each
+document is a point: its shingles are hashed into groups and counted. Summed
+coordinate minima bound how much two points, or a point and a box of points,
+can share. Candidates whose bound allows a link form families. Inside a family
+a tree of boxes leaves few pairs to compare shingle by shingle, and a search
+that never returns to documents already reached finds each component without
+going through all pairs. A family too large for one task is dealt over many.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ SHINGLE_WORDS = 5
 #: Linked documents share at least this percentage of the union of their shingles.
 PERCENT = 80
 #: Coordinates of a document's point.
-GROUPS = 64
+GROUPS = 256
 BOX = 32
+#: Documents around one leading shingle whose points are compared; larger groups go on as one family.
+CROWD = 10_000
+#: Shingles that one task compares.
+PART = 1 << 20
 
 
 def shingles(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -113,10 +117,54 @@ def components(sets: list[np.ndarray]) -> np.ndarray:
     return component
 
 
-def _families(members: DataFrame) -> DataFrame:
-    """Join ``doc`` over shared ``key`` into families: ``doc``, ``family`` (its least document)."""
-    least = members.groupBy("key").agg(F.min("doc").alias("low"))
-    edges = stored(members.join(least, "key").where("doc > low").select("doc", "low").distinct(), "edges")
+def _possible(table: pa.Table) -> pa.Table:
+    """Connect documents with a common ``key`` whose points allow a link: ``doc``, ``low``."""
+    table = table.sort_by([("key", "ascending"), ("n_shingles", "ascending")])
+    key, doc, size = (table[name].to_numpy() for name in ("key", "doc", "n_shingles"))
+    at = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, GROUPS)
+    # Counts end at 255; what is above may be common too.
+    above = size - at.sum(axis=1, dtype=np.int64)
+    root = np.arange(len(doc))
+    one, step = root, 0
+    while len(one):
+        step += 1
+        one = one[one + step < len(doc)]
+        one = one[(key[one] == key[one + step]) & (100 * size[one] >= PERCENT * size[one + step])]
+        a = one[root[one] != root[one + step]]
+        b = a + step
+        most = np.minimum(at[a], at[b]).sum(axis=1, dtype=np.int64) + np.minimum(above[a], above[b])
+        near = 100 * most >= PERCENT * (size[a] + size[b] - most)
+        a, b = a[near], b[near]
+        while len(a):
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = a[apart], b[apart]
+    other = doc[root]
+    moved = other != doc
+    return pa.table({"doc": np.maximum(doc, other)[moved], "low": np.minimum(doc, other)[moved]})
+
+
+def _candidates(distinct: DataFrame, crowd: int) -> DataFrame:
+    """Pairs ``doc``, ``low`` that connect all documents which may be linked."""
+    keyed = distinct.select("doc", F.explode("keys").alias("key"))
+    groups = keyed.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("doc").alias("low"), F.bit_xor(F.xxhash64("doc")).alias("who")
+    )
+    # Neighbouring shingles often have the same documents, which need only one look.
+    groups = groups.where("n > 1").groupBy("n", "low", "who").agg(F.min("key").alias("key"))
+    members = stored(keyed.join(groups.drop("who"), "key"), "members")
+    buckets = max(4 * task_count(distinct), members.count() // 50_000)
+    small = members.where(F.col("n") <= crowd).select("key", "doc")
+    small = small.join(distinct.select("doc", "n_shingles", "point"), "doc")
+    near = small.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInArrow(_possible, "doc long, low long")
+    return near.union(members.where((F.col("n") > crowd) & (F.col("doc") > F.col("low"))).select("doc", "low"))
+
+
+def _least_reachable(edges: DataFrame) -> DataFrame:
+    """The least document that pairs ``doc`` > ``low`` lead to: ``doc``, ``least``, without the least ones."""
+    edges = stored(edges.distinct(), "edges")
     while True:
         # Links to higher documents move to the least one known nearby, then those to lower ones do.
         both = edges.union(edges.select(F.col("low").alias("doc"), F.col("doc").alias("low")))
@@ -128,18 +176,56 @@ def _families(members: DataFrame) -> DataFrame:
         moved = lowest.select("doc", F.col("least").alias("low")).union(onward.where("doc > low")).distinct()
         moved = stored(moved, "edges")
         if moved.exceptAll(edges).isEmpty() and edges.exceptAll(moved).isEmpty():
-            return moved.select("doc", F.col("low").alias("family"))
+            return moved.select("doc", F.col("low").alias("least"))
         edges = moved
 
 
 def _link(table: pa.Table) -> pa.Table:
-    table = table.sort_by("doc")
-    docs = table["doc"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-    return pa.table({"doc": table["doc"], "component": pa.array(docs[components(sets)])})
+    docs, rows = np.unique(table["doc"].to_numpy(), return_index=True)
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].take(pa.array(rows)).to_pylist()]
+    family = table["family"].slice(0, 1).to_pylist() * len(docs)
+    return pa.table({"family": pa.array(family, pa.int64()), "doc": docs, "component": docs[components(sets)]})
+
 
+def _dealt(members: DataFrame, part: int, name: str) -> DataFrame:
+    """Deal each family's documents over tasks of about ``part`` shingles: ``name`` and the number of them."""
+    total = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / part).alias(f"{name}s"))
+    return members.join(total, "family").withColumn(name, F.expr(f"pmod(xxhash64(doc, '{name}'), {name}s)"))
 
-def link_near_copies(docs: DataFrame) -> DataFrame:
+
+def _linked(members: DataFrame, part: int) -> DataFrame:
+    """``doc`` and ``component`` of ``members`` (``family``, ``doc``, ``n_shingles``, ``shingles``).
+
+    A family of several parts is first linked part by part, then through one
+    document of each component found. Most copies are together by then. Those
+    outside the family's largest component are compared with all of its parts.
+    """
+    found = "family long, doc long, component long"
+    members = _dealt(members, part, "part")
+    linked = stored(members.groupBy("family", "part").applyInArrow(_link, found), "linked")
+    wide = members.where("parts > 1")
+    if wide.isEmpty():
+        return linked.select("doc", "component")
+    sets = wide.select("family", "doc", "n_shingles", "shingles")
+    heads = sets.join(linked.where("doc = component").select("doc"), "doc", "left_semi")
+    heads = _dealt(heads, part, "head").groupBy("family", "head").applyInArrow(_link, found)
+    heads = stored(heads.select(F.col("doc").alias("component"), F.col("component").alias("joint")), "heads")
+    joint = linked.join(heads, "component").select("family", "doc", "joint")
+    largest = joint.groupBy("family", "joint").count().groupBy("family").agg(F.max_by("joint", "count").alias("largest"))
+    outside = stored(joint.join(largest, "family").where("joint != largest").select("doc"), "outside")
+    outside = _dealt(sets.join(outside, "doc", "left_semi"), part, "rest")
+    spread = outside.select("family", "rests").distinct()
+    cell = ["family", "doc", "shingles", "part", "rest"]
+    every = wide.join(spread, "family").withColumn("rest", F.explode(F.expr("sequence(0, rests - 1)"))).select(cell)
+    parts = wide.select("family", "parts").distinct()
+    again = outside.join(parts, "family").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).select(cell)
+    crossed = every.union(again).groupBy("family", "part", "rest").applyInArrow(_link, found)
+    edges = linked.select("doc", "component").union(heads).union(crossed.select("doc", "component"))
+    least = _least_reachable(edges.where("doc > component").toDF("doc", "low"))
+    return linked.select("doc").join(least, "doc", "left").select("doc", F.coalesce("least", "doc").alias("component"))
+
+
+def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every row, from ``doc_id`` (long, unique) and ``text``.
 
     Words are split at ASCII white space, A to Z count as a to z. A text's set
@@ -147,8 +233,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     Documents link if 100 times their common shingles reach 80 times all of
     theirs; ``component_id`` is the least ``doc_id`` that links lead to. A null
     or blank text has no shingles and is alone. Equal sets are compared as one,
-    so exact copies cost nothing. All distinct texts of a family (those around
-    one common text) are compared in one task, in memory in proportion to them.
+    so exact copies cost nothing. ``crowd`` and ``part`` bound what one task
+    compares (documents around one shingle, and shingles); they don't change the result.
     Columns of the added names are replaced; an empty table gives an empty one.
     """
     ranges = 4 * task_count(docs)
@@ -160,6 +246,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
             T.StructField("content", long),
             T.StructField("keys", T.ArrayType(long, False)),
             T.StructField("shingles", binary),
+            T.StructField("point", binary),
         ]
     )
 
@@ -181,6 +268,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
                 keys = np.split(lead[shared].astype(np.int64), np.cumsum(count)[:-1])
                 keys = [k[: max(0, len(k) - n + 1)] for k, n in zip(keys, need.tolist(), strict=True)]
                 sums = np.append(np.uint64(0), np.cumsum(mix(names)))
+                at = np.minimum(points(names, first), 255).astype(np.uint8)
                 columns = {
                     "n_shingles": pa.array(np.diff(first)),
                     "content": pa.array((sums[first[1:]] - sums[first[:-1]]).astype(np.int64)),
@@ -189,6 +277,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
                         [names[a:b].tobytes() if len(k) else None for a, b, k in zip(first, first[1:], keys)],
                         pa.binary(),
                     ),
+                    "point": pa.array([p.tobytes() if len(k) else None for p, k in zip(at, keys)], pa.binary()),
                 }
                 yield with_columns(table, columns, told)
 
@@ -197,16 +286,13 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     every = stored(blocks.mapInArrow(tell, told), "shingles")
     # One document speaks for all that have the same set.
     alike = every.where("shingles is not null").groupBy("n_shingles", "content")
-    distinct = stored(
-        alike.agg(F.min("doc_id").alias("doc"), F.min_by(F.struct("keys", "shingles"), "doc_id").alias("of")).select(
-            "n_shingles", "content", "doc", "of.*"
-        ),
-        "distinct",
-    )
-    families = _families(distinct.select("doc", F.explode("keys").alias("key")))
+    speaker = F.min_by(F.struct("keys", "shingles", "point"), "doc_id").alias("of")
+    distinct = alike.agg(F.min("doc_id").alias("doc"), speaker).select("n_shingles", "content", "doc", "of.*")
+    distinct = stored(distinct, "distinct")
+    families = _least_reachable(_candidates(distinct, crowd)).withColumnRenamed("least", "family")
     heads = families.select(F.col("family").alias("doc"), "family").distinct()
-    members = distinct.select("doc", "shingles").join(families.union(heads), "doc")
-    linked = members.groupBy("family").applyInArrow(_link, "doc long, component long")
+    members = distinct.select("doc", "n_shingles", "shingles").join(families.union(heads), "doc")
+    linked = _linked(members, part)
     spoken = distinct.select("n_shingles", "content", "doc").join(linked, "doc", "left")
     spoken = stored(
         spoken.select("n_shingles", "content", F.coalesce("component", "doc").alias("component_id")), "components"

@@ -39,8 +39,10 @@ def test_components_match_all_pairs(spark):
         if low == before:
             break
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, content string")
-    rows = link_near_copies(docs.repartition(5)).collect()
-    got = {r.doc_id: (r.text, r.content, r.n_shingles, r.component_id) for r in rows}
-    assert got == {i: (t, "x", len(sets[i]), low[i]) for i, t in enumerate(texts)}
-    assert len(rows) == len(texts)
+    # Tiny bounds deal every family over many tasks.
+    for bounds in ({}, {"crowd": 3, "part": 300}):
+        rows = link_near_copies(docs.repartition(5), **bounds).collect()
+        got = {r.doc_id: (r.text, r.content, r.n_shingles, r.component_id) for r in rows}
+        assert got == {i: (t, "x", len(sets[i]), low[i]) for i, t in enumerate(texts)}
+        assert len(rows) == len(texts)
     assert link_near_copies(docs.limit(0)).collect() == []
