@@ -164,7 +164,7 @@ def _candidates(distinct: DataFrame, crowd: int) -> DataFrame:
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
     """The least document that pairs ``doc`` > ``low`` lead to: ``doc``, ``least``, without the least ones."""
-    edges = stored(edges.distinct(), "edges")
+    edges, before = stored(edges.distinct(), "edges"), None
     while True:
         # Links to higher documents move to the least one known nearby, then those to lower ones do.
         both = edges.union(edges.select(F.col("low").alias("doc"), F.col("doc").alias("low")))
@@ -175,9 +175,10 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
         onward = raised.join(lowest, "doc").select(F.col("low").alias("doc"), F.col("least").alias("low"))
         moved = lowest.select("doc", F.col("least").alias("low")).union(onward.where("doc > low")).distinct()
         moved = stored(moved, "edges")
-        if moved.exceptAll(edges).isEmpty() and edges.exceptAll(moved).isEmpty():
+        now = moved.agg(F.count("*"), F.bit_xor(F.xxhash64("doc", "low"))).first()
+        if now == before:
             return moved.select("doc", F.col("low").alias("least"))
-        edges = moved
+        edges, before = moved, now
 
 
 def _link(table: pa.Table) -> pa.Table:
