@@ -224,7 +224,8 @@ def repeated_windows(
                 windows = windows_of(table)
                 repeated, look = _split(windows, row["coarse"], ranges)
                 names = windows.names[look]
-                repeated[look] |= codes_of((names, names), row["fine"], ranges) != ALONE
+                # Only part of ``near`` is compared, so different names can be an EDGE; equal ``wide`` is sure.
+                repeated[look] |= np.isin(codes_of((names, names), row["fine"], ranges), (SHARED, SPEAKER))
                 yield finish(table, windows.starts[repeated])
 
     blocks = pack(docs, "blocks")

@@ -7,8 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from cohortlift.llm.repeats import Windows, repeated_windows
 from cohortlift.llm.substring_dedup import remove_repeated_passages
 from cohortlift.llm.suffix_dedup import remove_repeated_bytes
 
@@ -75,6 +78,21 @@ def test_removed_bytes_match_brute_force(docs):
     assert got == want
 
 
+def test_different_windows_whose_hashes_agree_in_the_compared_bits_stay(spark):
+    def windows_of(table: pa.Table) -> Windows:
+        names = np.uint64(7 << 40) + table["number"].to_numpy().astype(np.uint64)
+        none, places = np.zeros(0, np.uint64), np.arange(len(names))
+        return Windows(none, none, places, np.full(len(names), -1), names)
+
+    def finish(table: pa.Table, repeated: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"number": table["number"].take(pa.array(repeated)).combine_chunks()})
+
+    # Numbers under 2**16 differ only in bits that aren't sent along with the name.
+    docs = spark.createDataFrame([(n, "text") for n in (1, 2, 3, 3, 1 << 20)], "number long, text string")
+    found = repeated_windows(docs, windows_of, finish, docs.select("number").schema)
+    assert [r.number for r in found.collect()] == [3, 3]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(none).collect() == []
