@@ -1,10 +1,10 @@
 """Find benchmark items that leaked into training documents.
 
 A document is looked at through windows as long as the item, wherever it has
-five words in a row in common with one. Each window gets a 64-bit fingerprint
-of its words. Fingerprints that differ in few bits agree in at least one of
-some fixed groups of bits, so equal groups find every pair within the radius.
-Pairs found are then compared shingle by shingle. All steps are column
+five words in a row in common with one. A window that is 80% alike lacks at
+most a fifth of the item's shingles, so it has one at least of any larger
+share. The item's rarest shingles of such a share therefore find every window
+alike; pairs found are then compared shingle by shingle. All steps are column
 expressions.
 """
 
@@ -17,10 +17,6 @@ from cohortlift.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Fingerprints of windows over 80% alike differ in about 5 of 64 bits, hardly ever in more than 12.
-RADIUS = 12
-#: One more group of bits than may differ; the last has what is left of the 64.
-GROUP_BITS = 64 // (RADIUS + 1) + 1
 #: Benchmark shingles up to this number are sent to every task; more are joined by shuffle.
 SENT_SHINGLES = 1_000_000
 
@@ -37,25 +33,20 @@ def shingle_hashes(words: Column) -> Column:
     return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<long>"))
 
 
-def fingerprint(words: Column) -> Column:
-    """A bit is set if most words' hashes have it set."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    votes = lambda bit: F.aggregate(
-        hashes, F.lit(0), lambda sum_, h: sum_ + F.when(F.getbit(h, bit) == 1, 1).otherwise(-1)
-    )
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.when(votes(bit) > 0, "1").otherwise("0"))
-    half = lambda start: F.conv(F.array_join(F.slice(bits, start, 32), ""), 2, 10).cast("long")
-    return F.shiftleft(half(1), 32).bitwiseOR(half(33))
-
+def with_telling(items: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``telling``: the item's rarest shingles, one more than a window alike can lack.
 
-def bit_groups(print_: Column) -> Column:
-    """The fingerprint's groups of bits, each with its number."""
-    mask = (1 << GROUP_BITS) - 1
-    groups = [
-        F.struct(F.lit(k).alias("group"), F.shiftrightunsigned(print_, k * GROUP_BITS).bitwiseAND(F.lit(mask)).alias("bits"))
-        for k in range(RADIUS + 1)
-    ]
-    return F.explode(F.array(*groups))
+    ``known`` has how many ``times`` each shingle occurs in all items.
+    """
+    lacking = F.floor(F.round(F.size("item_shingles") * (1 - SIMILARITY), 6)).cast("int")
+    rarest = F.array_sort(F.collect_list(F.struct("times", "shingle"))).getField("shingle")
+    return (
+        items.select("*", F.explode("item_shingles").alias("shingle"))
+        .join(known.select("shingle", "times"), "shingle")
+        .groupBy(items.columns)
+        .agg(rarest.alias("rarest"))
+        .select(*items.columns, F.array_distinct(F.slice("rarest", F.lit(1), lacking + 1)).alias("telling"))
+    )
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -80,17 +71,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             {
                 "width": F.size("item_words"),
                 "item_shingles": shingle_hashes(F.col("item_words")),
-                "item_print": fingerprint(F.col("item_words")),
             }
-        ).drop("item_words"),
+        )
+        .drop("item_words")
+        .distinct(),
         "items",
     )
     known = stored(
         items.select("width", F.posexplode("item_shingles").alias("at", "shingle"))
         .groupBy("shingle")
-        .agg(F.collect_set(F.struct("width", "at")).alias("places")),
+        .agg(F.collect_set(F.struct("width", "at")).alias("places"), F.count("*").alias("times")),
         "shingles",
     )
+    asked = stored(with_telling(items, known), "asked").select("*", F.explode("telling").alias("shingle"))
+    known = known.drop("times")
     if known.count() <= SENT_SHINGLES:
         known = F.broadcast(known)
     words = docs.select("doc_id", plain_words("text").alias("words"))
@@ -110,21 +104,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = stored(
         words.join(hits, "doc_id")
         .select("doc_id", "width", "start", window.alias("window"))
-        .select(
-            "doc_id",
-            "width",
-            "start",
-            shingle_hashes(F.col("window")).alias("shingles"),
-            fingerprint(F.col("window")).alias("print"),
-        ),
-        "prints",
+        .select("doc_id", "width", "start", shingle_hashes(F.col("window")).alias("shingles")),
+        "shingled",
     )
-    grouped = windows.select("*", bit_groups(F.col("print")).alias("key")).select("*", "key.*").drop("key")
-    asked = items.select("*", bit_groups(F.col("item_print")).alias("key")).select("*", "key.*").drop("key")
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    # A pair that has several telling shingles in common is compared at the first of them.
     found = (
-        grouped.join(asked, ["width", "group", "bits"])
-        .where(near)
+        windows.select("*", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        .join(asked, ["width", "shingle"])
+        .where(F.get(F.array_intersect("telling", "shingles"), F.lit(0)) == F.col("shingle"))
         .withColumn("similarity", likeness(F.col("shingles"), F.col("item_shingles")))
         .where(F.col("similarity") >= SIMILARITY)
     )

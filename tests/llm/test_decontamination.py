@@ -31,3 +31,17 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert len(found) == len(want)
     assert leaked_items(documents.limit(0), bench).collect() == []
     assert leaked_items(documents, bench.limit(0)).collect() == []
+
+
+def test_items_with_as_many_changed_end_words_as_allowed_are_found(spark):
+    rng = random.Random(4)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [fresh(15 + k % 45) for k in range(270)]
+    docs = []
+    for k, item in enumerate(items):
+        changed = (len(item) - 4) // 9
+        docs.append((k, " ".join(fresh(20) + item[: len(item) - changed] + fresh(changed + 20))))
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = leaked_items(documents, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(k, k, 20) for k in range(len(items))]
