@@ -10,6 +10,8 @@ expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def shingle_hashes(words: Column) -> Column:
-    """A hash for each five words in a row, or for all words if there are fewer; none without words."""
-    last = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
-    hashes = F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
+def shingle_hashes(words: Column, length: int = SHINGLE_WORDS) -> Column:
+    """A hash for each ``length`` words in a row, or for all words if there are fewer; none without words."""
+    last = F.greatest(F.size(words) - length + 1, F.lit(1))
+    hashes = F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, length)))
     return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<long>"))
 
 
@@ -87,9 +89,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = known.drop("times")
     if known.count() <= SENT_SHINGLES:
         known = F.broadcast(known)
+    short = [row.width for row in items.where(F.col("width") < SHINGLE_WORDS).select("width").distinct().collect()]
     words = docs.select("doc_id", plain_words("text").alias("words"))
+    shingled = lambda length: words.select(
+        "doc_id", F.size("words").alias("n"), F.posexplode(shingle_hashes(F.col("words"), length)).alias("pos", "shingle")
+    )
+    # Items under five words are one shingle of their own length.
     hits = (
-        words.select("doc_id", F.size("words").alias("n"), F.posexplode(shingle_hashes(F.col("words"))).alias("pos", "shingle"))
+        reduce(DataFrame.unionAll, map(shingled, [SHINGLE_WORDS, *short]))
         .join(known, "shingle")
         .select("doc_id", "n", "pos", F.explode("places").alias("place"))
         .select(

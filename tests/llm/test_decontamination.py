@@ -45,3 +45,14 @@ def test_items_with_as_many_changed_end_words_as_allowed_are_found(spark):
     bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
     found = leaked_items(documents, bench).collect()
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(k, k, 20) for k in range(len(items))]
+
+
+def test_short_items_are_found_inside_long_texts(spark):
+    long = [f"w{k}" for k in range(50)]
+    docs = [(1, " ".join(long[:30] + ["Two", "words,"] + long[30:])), (2, " ".join(long)), (3, "just two words"), (4, "two")]
+    bench = [(1, "two words"), (2, "w7"), (3, "w3 w4 w5 w6"), (4, "w3 w4 w6")]
+    found = leaked_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string")
+    )
+    want = [(1, 1, 30), (1, 2, 7), (1, 3, 3), (2, 2, 7), (2, 3, 3), (3, 1, 1)]
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found.collect()) == want
