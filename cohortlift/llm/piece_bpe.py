@@ -74,6 +74,15 @@ def read_model(path: str) -> Model:
     )
 
 
+def stays_apart(model: Model) -> bool:
+    """Whether merges never join letters and other signs, nor anything with a space behind it.
+
+    That is so if no piece holds both, but for the spaces that it begins with.
+    """
+    alike = re.compile(f"{MARK}*([{LETTERS}]*|[^{MARK}{LETTERS}\n]*)")
+    return all(alike.fullmatch(model.pieces[i]) for i in model.normal)
+
+
 class PieceCodec:
     """Encodes and decodes with one model, and remembers the stretches it has seen."""
 
@@ -84,10 +93,8 @@ class PieceCodec:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        # Merges stay inside of a stretch if no piece holds both letters and other signs behind its spaces.
-        apart = re.compile(f"{MARK}*([{LETTERS}]*|[^{MARK}{LETTERS}\n]*)")
-        cut = all(map(apart.fullmatch, self.ids))
-        self.stretches = re.compile(f" *[{LETTERS}]+| *[^ {LETTERS}\n]+| +|\n" if cut else r"(?s:.+)")
+        cut = f" *[{LETTERS}]+| *[^ {LETTERS}\n]+| +|\n" if stays_apart(model) else r"(?s:.+)"
+        self.stretches = re.compile(cut)
         # Pieces of equal score are merged by place alone.
         often = Counter(model.scores[i] for i in model.normal)
         tied = [piece for piece, i in self.ids.items() if often[model.scores[i]] > 1 and len(piece) > 1]
