@@ -233,11 +233,12 @@ def link_support(aligned: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     """How well the whole corpus supports the links of every row with tokens, by the unique column ``key``.
 
     ``n_best`` links are their A id's most frequent ones, and ``count_sum`` adds
-    up the rows that hold each link.
+    up the rows that hold each link. The links are always dealt by pair: the
+    counts grow with the corpus, so they are never sent to every task.
     """
     links = aligned.select(key, F.explode(F.arrays_zip("pairs", "times")).alias("link"))
     links = links.select(key, F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    return links.join(counts, "pair").groupBy(key).agg(
+    return links.join(counts.hint("shuffle_hash"), "pair").groupBy(key).agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("n_rows")).alias("count_sum"),
     )
