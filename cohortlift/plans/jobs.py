@@ -48,7 +48,7 @@ from cohortlift.sources.feed import (
 )
 from cohortlift.plans import pipeline as P
 from cohortlift.plans.config import DEFAULT_RUN, RunConfig
-from cohortlift.sources.scans import roster_pairs, scan_date_range, scan_target_rides
+from cohortlift.sources.scans import ride_history, roster_pairs, scan_date_range, scan_target_rides
 from cohortlift.sources.store import TableStore, default_store, materialized
 from cohortlift.sources.tables import RIDE_SCHEMA, Tables, require_columns
 
@@ -519,3 +519,10 @@ def ride_feed_current_state(spark: SparkSession, tables_dir: str, store: TableSt
 def ride_feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late feed messages arrive, per ride day."""
     return late_messages(valid_messages(parse_messages(Tables(spark, tables_dir).feed())))
+
+
+def ride_history_append(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store and return the ride extract and the feed's current rides as one history."""
+    t = Tables(spark, tables_dir)
+    current = current_state(valid_messages(parse_messages(t.feed()))).drop("offsets")
+    return _store(spark, store).replace("ride_history", ride_history(t.rides(), current))

@@ -627,3 +627,58 @@ SELECT CAST(created_date AS DATE) AS created_date, count(*) AS requests,
        count(DISTINCT customer_request_id) AS customers
 FROM latest WHERE pos = 1 AND created_date IS NOT NULL GROUP BY 1
 """
+
+RIDE_HISTORY_APPEND_SQL = f"""
+SELECT 'extract' AS source, request_id, customer_request_id, created_date, status, ride, service_type, fare_amount,
+       ingested_at, NULL AS feed_offset, NULL AS received_at, NULL AS app, NULL AS messages
+FROM ride_requests
+UNION ALL
+SELECT 'feed', request_id, customer_request_id, created_date, status, ride, service_type, fare_amount,
+       NULL, feed_offset, received_at, app, messages
+FROM ({RIDE_FEED_CURRENT_STATE_SQL})
+"""
+
+_JOINED = """joined AS (
+  SELECT customer_id AS customer_request_id, CAST(min(joining_date) AS DATE) AS j
+  FROM enrollments WHERE joining_date IS NOT NULL GROUP BY 1)"""
+
+# Every control is paired with every joining day: plain, and only fit for small tables.
+LIFT_MATCHED_CONTROLS_SQL = f"""
+WITH {_JOINED},
+rode AS (SELECT customer_request_id, CAST(created_date AS DATE) AS d, coalesce(ride, 0) AS ride FROM ride_requests),
+people AS (SELECT DISTINCT customer_request_id FROM rode),
+asked AS (
+  SELECT customer_request_id, j, TRUE AS target FROM people JOIN joined USING (customer_request_id)
+  WHERE j <= DATE '2024-06-02'
+  UNION ALL
+  SELECT customer_request_id, j, FALSE FROM people, (SELECT DISTINCT j FROM joined WHERE j <= DATE '2024-06-02')
+  WHERE customer_request_id NOT IN (SELECT customer_id FROM enrollments)),
+sums AS (
+  SELECT a.customer_request_id, a.j, a.target,
+         CAST(coalesce(sum(ride) FILTER (WHERE d BETWEEN j - 56 AND j - 1), 0) AS BIGINT) AS prior_rides,
+         coalesce(sum(ride) FILTER (WHERE d BETWEEN j + 1 AND j + 28), 0) AS later
+  FROM asked a JOIN rode USING (customer_request_id) GROUP BY 1, 2, 3)
+SELECT j AS joining_day, prior_rides, count(*) FILTER (WHERE target) AS targets,
+       count(*) FILTER (WHERE NOT target) AS controls,
+       avg(later) FILTER (WHERE target) AS target_rides, avg(later) FILTER (WHERE NOT target) AS control_rides,
+       avg(later) FILTER (WHERE target) - avg(later) FILTER (WHERE NOT target) AS lift
+FROM sums GROUP BY 1, 2 HAVING count(*) FILTER (WHERE target) > 0
+"""
+
+LIFT_EVENT_STUDY_SQL = f"""
+WITH {_SNAPSHOT}, {_assigned()}, {_baseline()}, {_JOINED},
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-05-05', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+rode AS (
+  SELECT customer_request_id, CAST(created_date AS DATE) AS day, sum(coalesce(ride, 0)) AS rides FROM snap GROUP BY 1, 2),
+told AS (
+  SELECT day - j AS relative_day, r.rides, r.rides - b.avg_rides_per_customer AS difference
+  FROM joined JOIN days ON TRUE LEFT JOIN rode r USING (customer_request_id, day)
+  LEFT JOIN assigned a USING (customer_request_id)
+  LEFT JOIN base b ON b.created_date = day AND b.cluster = coalesce(a.assigned_cluster, 0))
+SELECT CAST(relative_day AS INTEGER) AS relative_day, count(*) AS listed, count(rides) AS active,
+       avg(rides) AS mean_rides, avg(difference) AS mean_difference
+FROM told GROUP BY 1
+"""
+
+# Holds for the columns that don't depend on the fitted segments.
+LIFT_RUN_RECOMPUTE_SQL = f"WITH {_lift('2024-04-25', '2024-06-21')} SELECT * FROM lift"

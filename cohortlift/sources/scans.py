@@ -84,3 +84,32 @@ def scan_target_rides(
 def union_extracts(*frames: DataFrame) -> DataFrame:
     """Append extracts by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+HISTORY_COLUMNS = (
+    "source",
+    "request_id",
+    "customer_request_id",
+    "created_date",
+    "status",
+    "ride",
+    "service_type",
+    "fare_amount",
+    "ingested_at",
+    "feed_offset",
+    "received_at",
+    "app",
+    "messages",
+)
+
+
+def ride_history(extract: DataFrame, feed_rides: DataFrame) -> DataFrame:
+    """The store extract and the feed's current rides in one table, told apart by ``source``.
+
+    Every row of both stays as it is; a column that one of them lacks is null on
+    its rows. Request ids are numbered by each source for itself.
+    """
+    both = union_extracts(
+        extract.withColumn("source", F.lit("extract")), feed_rides.withColumn("source", F.lit("feed"))
+    )
+    return both.select(*HISTORY_COLUMNS)

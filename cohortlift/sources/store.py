@@ -25,7 +25,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -274,11 +274,18 @@ class TableStore:
     # -- task bookkeeping for resumable runs ----------------------------
     def mark_done(self, run_key: str, task: str) -> None:
         """Record that ``task`` finished for ``run_key``."""
-        self._append_log(f"{self.root}/_runs", [(run_key, task, datetime.now())], _RUN_LOG_SCHEMA)
+        self._append_log(f"{self.root}/_runs", [(run_key, task, datetime.now(UTC))], _RUN_LOG_SCHEMA)
+
+    def last_task(self, run_key: str) -> str | None:
+        """The task recorded last for ``run_key``."""
+        log = self._read_optional(f"{self.root}/_runs", _RUN_LOG_SCHEMA)
+        if log is None:
+            return None
+        return log.filter(F.col("run_key") == run_key).agg(F.max_by("task", "finished_at")).first()[0]
 
     def reopen(self, run_key: str) -> None:
         """Count every task of ``run_key`` as unfinished from now on."""
-        self._append_log(f"{self.root}/_runs", [(run_key, None, datetime.now())], _RUN_LOG_SCHEMA)
+        self._append_log(f"{self.root}/_runs", [(run_key, None, datetime.now(UTC))], _RUN_LOG_SCHEMA)
 
     def finished_tasks(self, run_key: str) -> set[str]:
         """Tasks recorded as finished for ``run_key`` since it was last reopened."""
@@ -286,7 +293,7 @@ class TableStore:
         if log is None:
             return set()
         # One row per task name, and one without a name if the run was reopened.
-        rows = log.filter(F.col("run_key") == run_key).groupBy("task").agg(F.max("finished_at")).collect()
+        rows = log.filter(F.col("run_key") == run_key).groupBy("task").agg(F.unix_micros(F.max("finished_at"))).collect()
         last = dict(map(tuple, rows))
-        reopened = last.pop(None, datetime.min)
+        reopened = last.pop(None, 0)
         return {task for task, at in last.items() if at > reopened}
