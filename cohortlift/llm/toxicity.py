@@ -28,16 +28,15 @@ from cohortlift.llm.storage import stored, task_count
 FITTED_DOCUMENTS = 20_000
 #: Word beginnings of these lengths are features, so inflected forms share one.
 BEGINNINGS = (4, 5, 6)
-MOST_FEATURES = 512
 #: Ends a feature that stands for a whole word.
 WHOLE = "$"
 #: Penalty on squared weights, in documents.
-SHRINKAGE = 0.1
+SHRINKAGE = 0.3
 #: A beginning counts as a sign of toxicity from this log-likelihood ratio on.
 LEAST_EVIDENCE = 20.0
-#: Severity from which a document is rejected.
-REJECTED_FROM = 0.5
-WORD = regex.compile(r"\p{L}{4,}")
+#: Severity from which a document is rejected: more than doubtful.
+REJECTED_FROM = 1.0
+WORD = regex.compile(r"\p{L}+")
 
 
 class OrdinalModel(NamedTuple):
@@ -89,7 +88,10 @@ def telling_features(labelled: DataFrame) -> list[str]:
     part = lambda n, expected: F.when(n > 0, n * F.log(n / both / F.lit(expected))).otherwise(0.0)
     evidence = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
     told = counted.where((2 * F.col("toxic") > (1 + share) * both) & (evidence >= LEAST_EVIDENCE))
-    return [row.feature for row in told.orderBy(evidence.desc(), "feature").limit(MOST_FEATURES).collect()]
+    rows = told.orderBy(evidence.desc(), "feature").collect()
+    # A longer beginning in the same texts as the shorter one tells nothing new.
+    counts = {row.feature: (row.toxic, row.clean) for row in rows}
+    return [feature for feature in counts if counts[feature] != counts.get(feature[:-1])]
 
 
 def fit_ordinal(rows: np.ndarray, grades: np.ndarray, features: list[str], steps: int = 100) -> OrdinalModel:
@@ -108,7 +110,7 @@ def fit_ordinal(rows: np.ndarray, grades: np.ndarray, features: list[str], steps
             [[rows.T @ (rows * spread.sum(axis=1)[:, None]), across], [across.T, np.diag(spread.sum(axis=0))]]
         )
         step = np.linalg.solve(curve + np.diag(penalty), slope)
-        step = np.clip(step, -1, 1)
+        step /= max(1, np.abs(step).max(initial=0))
         weights, thresholds = weights + step[:n_weights], thresholds + step[n_weights:]
         if np.abs(step).max(initial=0) < 1e-3:
             break
@@ -119,8 +121,9 @@ def fit_toxicity(labelled: DataFrame, most: int = FITTED_DOCUMENTS) -> OrdinalMo
     """Fit on at most ``most`` rows of ``text`` and ``grade`` (int from 0), picked by their hash.
 
     Labels that only tell toxic (1) from clean (0) are refined first: toxic
-    texts with more telling words than half of them have grade 2. Rows with a
-    null grade are left out. With no toxic or no clean rows nothing
+    texts have grade 2, and clean ones with as many telling words as the least
+    telling quarter of toxic texts are doubtful, grade 1. Rows with a null grade
+    are left out. With no toxic or no clean rows nothing
     can be learnt, and every text gets the rows' mean grade.
     """
     graded = labelled.where("grade is not null").select("text", "grade")
@@ -133,7 +136,7 @@ def fit_toxicity(labelled: DataFrame, most: int = FITTED_DOCUMENTS) -> OrdinalMo
     grades = np.array([row.grade for row in found], np.int64)
     if grades.max(initial=0) == 1:
         signs = rows.sum(axis=1)
-        grades += (grades > 0) & (signs > np.median(signs[grades > 0]))
+        grades = np.where(grades > 0, 2, signs >= max(1, np.quantile(signs[grades > 0], 0.25)))
     return fit_ordinal(rows, grades, features)
 
 
