@@ -37,8 +37,8 @@ MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
 #: The verdict where no rule of either kind fits.
 DEFAULT = "allow"
-#: Path segments beyond this depth aren't mined: they name single pages.
-MINED_DEPTH = 4
+#: Host labels and path segments that are tokens of their own; what follows them is one more token.
+SINGLE_PARTS = 4
 
 
 def host_of(url: Column) -> Column:
@@ -66,10 +66,17 @@ def listed_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def url_tokens(host: Column, path: Column) -> Column:
     """What a URL is made of: host labels by their place from the right, and path segments by depth.
 
-    Digits count as one sign, so numbered pages share a token.
+    Digits count as one sign, so numbered pages share a token. The fifth and all
+    further labels or segments are one token, which bounds their combinations.
     """
-    labels = F.slice(F.reverse(F.split(host, r"\.")), 1, MINED_DEPTH)
-    parts = F.slice(F.split(F.regexp_replace(path, r"\d+", "0"), "/"), 2, MINED_DEPTH)
+
+    def some(parts: Column, first: int) -> Column:
+        end = F.slice(parts, first + SINGLE_PARTS, F.greatest(F.size(parts), F.lit(1)))
+        rest = F.when(F.size(end) > 0, F.array(F.array_join(end, "/"))).otherwise(F.array().cast("array<string>"))
+        return F.concat(F.slice(parts, first, SINGLE_PARTS), rest)
+
+    labels = some(F.reverse(F.split(host, r"\.")), 1)
+    parts = some(F.split(F.regexp_replace(path, r"\d+", "0"), "/"), 2)
     placed = lambda kind: lambda text, k: F.concat(F.lit(kind), k.cast("string"), F.lit(":"), text)
     return F.array_distinct(F.concat(F.transform(labels, placed("host")), F.transform(parts, placed("path"))))
 
@@ -79,10 +86,10 @@ def mine_rules(
 ) -> DataFrame:
     """Token combinations that foretell a verdict: ``tokens``, ``verdict``, ``confidence``, ``support``.
 
-    ``labelled`` has an array ``tokens`` (at most eight, so combinations stay
+    ``labelled`` has an array ``tokens`` (at most ten, so combinations stay
     few) and a ``verdict``. Each distinct URL pattern counts as often as it
     occurs. A combination is dropped if a part of it foretells the same verdict
-    at least as surely. No more than eight tokens a page over the minimum
+    at least as surely. No more than ten tokens a page over the minimum
     support bound the number of rules, whatever the number of pages.
     """
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
@@ -133,18 +140,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = CRAWL_RULES) -> DataFra
     in ``pages`` are replaced. If the list decides no page there is nothing to
     learn from and the rest is allowed.
     """
-    placed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    listed = placed.withColumn("_listed", listed_rule(F.col("host"), F.col("path"), rules))
+    url = F.col("url")
+    # The page's own columns are kept aside, whatever their names.
+    placed = pages.select(F.struct(*pages.columns).alias("page"), host_of(url).alias("host"), path_of(url).alias("path"))
+    listed = placed.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
     listed = listed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    examples = listed.where("_listed is not null").select("tokens", F.col("_listed.verdict").alias("verdict"))
-    open_pages = listed.where("_listed is null")
+    examples = listed.where("listed is not null").select("tokens", F.col("listed.verdict").alias("verdict"))
+    open_pages = listed.where("listed is null")
     mined = stored(mined_verdicts(open_pages, mine_rules(examples)), "mined")
-    verdict = F.coalesce(F.col("_listed.verdict"), F.col("mined"), F.lit(DEFAULT))
-    return (
-        listed.join(mined, "tokens", "left")
-        .withColumns({"rule": F.col("_listed.rule"), "verdict": verdict})
-        .drop("_listed", "tokens", "mined")
-    )
+    verdict = F.coalesce(F.col("listed.verdict"), F.col("mined"), F.lit(DEFAULT)).alias("verdict")
+    own = [F.col("page")[name].alias(name) for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
+    judged = listed.join(mined, "tokens", "left")
+    return judged.select(*own, "host", "path", F.col("listed.rule").alias("rule"), verdict)
 
 
 def crawl_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,17 @@ def test_mined_rules_judge_what_the_list_leaves_open(spark):
     rows = judge_urls(spark.createDataFrame([(u,) for u in urls + held_out], "url string")).collect()
     judged = {r.url: r.verdict for r in rows if r.rule is None}
     assert judged == {u: "block" if "/de/" in u else "allow" for u in held_out}
+
+
+def test_deep_urls_and_columns_with_the_same_names(spark):
+    # Made up: listed pages differ only in their sixth path segment, and so do those left open.
+    listed = [(f"http://shop.com/de/a/b/c/d/bad/{k}", "x") for k in range(40)]
+    listed += [(f"http://b.org/de/a/b/c/d/good/{k}", "x") for k in range(40)]
+    held_out = [(f"http://x.net/de/a/b/c/d/{end}/{k}", "x") for end in ("bad", "good") for k in range(5)]
+    pages = spark.createDataFrame(listed + held_out, "url string, mined string")
+    pages = pages.selectExpr("url", "mined", "url as tokens", "1 as page")
+    rows = judge_urls(pages).collect()
+    assert rows[0].asDict().keys() == {"url", "mined", "tokens", "page", "host", "path", "rule", "verdict"}
+    assert {r.mined for r in rows} == {"x"} and all(r.tokens == r.url and r.page == 1 for r in rows)
+    judged = {r.url: r.verdict for r in rows if r.rule is None}
+    assert judged == {url: "block" if "/bad/" in url else "allow" for url, _ in held_out}
