@@ -7,11 +7,15 @@ any stretch in constant time.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
+#: Longest word, in bytes, that is hashed as a polynomial; some longer ones would collide whatever the base.
+SHORT_WORD = 16
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.default_rng(20240630).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -85,6 +89,19 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, without arrays as long as the texts."""
+    length = ends - starts
+    names = length.astype(np.uint64)
+    at = np.flatnonzero(length <= SHORT_WORD)
+    for k in range(SHORT_WORD):
+        at = at[length[at] > k]
+        names[at] = names[at] * np.uint64(BASE) + BYTE_CODES[data[starts[at] + k]]
+    for k in np.flatnonzero(length > SHORT_WORD).tolist():
+        names[k] = int.from_bytes(blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+    return mix(names)
+
+
 def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     """Which of ``n`` positions lie in a stretch of ``width`` that begins at one of ``starts``."""
     steps = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(starts + width, minlength=n + 1)[: n + 1]

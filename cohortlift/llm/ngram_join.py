@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlift.llm.hashing import BYTE_CODES, Rolling, flat, mix, words
-from cohortlift.llm.repeats import ALONE, codes_of, compare, pack, unpack, with_columns
+from cohortlift.llm.hashing import Rolling, flat, mix, word_names, words
+from cohortlift.llm.repeats import ALONE, block_rows, codes_of, compare, pack, unpack, with_columns
 from cohortlift.llm.storage import stored, task_count
 
 SHINGLE_WORDS = 5
@@ -30,6 +30,8 @@ PERCENT = 80
 #: Coordinates of a document's point.
 GROUPS = 256
 BOX = 32
+#: Documents of a block whose points are counted together.
+POINTS_AT_ONCE = 2048
 #: Documents around one leading shingle whose points are compared; larger groups go on as one family.
 CROWD = 10_000
 #: Shingles that one task compares.
@@ -41,7 +43,7 @@ def shingles(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat(table["text"])
     lower = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     starts, ends, first = words(lower, offsets)
-    rolling = Rolling(Rolling(BYTE_CODES[lower]).of(starts, ends))
+    rolling = Rolling(word_names(lower, starts, ends))
     count = np.diff(first)
     each = np.where(count >= SHINGLE_WORDS, count - SHINGLE_WORDS + 1, count > 0)
     text = np.repeat(np.arange(len(count)), each)
@@ -258,7 +260,7 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in block_rows(batch):
                 table = unpack(row["payload"])
                 names, first = shingles(table)
                 place, need = leading(first)
@@ -269,7 +271,11 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
                 keys = np.split(lead[shared].astype(np.int64), np.cumsum(count)[:-1])
                 keys = [k[: max(0, len(k) - n + 1)] for k, n in zip(keys, need.tolist(), strict=True)]
                 sums = np.append(np.uint64(0), np.cumsum(mix(names)))
-                at = np.minimum(points(names, first), 255).astype(np.uint8)
+                point: list[bytes | None] = []
+                for a in range(0, len(keys), POINTS_AT_ONCE):
+                    part = first[a : a + POINTS_AT_ONCE + 1]
+                    at = np.minimum(points(names[part[0] : part[-1]], part - part[0]), 255).astype(np.uint8)
+                    point += [p.tobytes() if len(k) else None for p, k in zip(at, keys[a:])]
                 columns = {
                     "n_shingles": pa.array(np.diff(first)),
                     "content": pa.array((sums[first[1:]] - sums[first[:-1]]).astype(np.int64)),
@@ -278,7 +284,7 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
                         [names[a:b].tobytes() if len(k) else None for a, b, k in zip(first, first[1:], keys)],
                         pa.binary(),
                     ),
-                    "point": pa.array([p.tobytes() if len(k) else None for p, k in zip(at, keys)], pa.binary()),
+                    "point": pa.array(point, pa.binary()),
                 }
                 yield with_columns(table, columns, told)
 

@@ -93,6 +93,12 @@ def unpack(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(payload).read_all()
 
 
+def block_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows one by one, so that only one block is copied at a time."""
+    for at in range(len(batch)):
+        yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _distinct(pairs: Pairs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs in order, whether each occurs again here, and each input pair's place among them."""
     near, wide = pairs
@@ -120,7 +126,7 @@ def compare(blocks: DataFrame, pairs_of: Callable[[dict], Pairs], ranges: int, n
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in block_rows(batch):
                 near, wide, again, _ = _distinct(pairs_of(row))
                 cuts = _cuts(near, ranges)
                 near = (near >> np.uint64(16)).astype(np.uint32)
@@ -219,7 +225,7 @@ def repeated_windows(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in block_rows(batch):
                 table = unpack(row["payload"])
                 windows = windows_of(table)
                 repeated, look = _split(windows, row["coarse"], ranges)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlift.llm.hashing import BYTE_CODES, Rolling, covered, flat, mix, words
+from cohortlift.llm.hashing import Rolling, covered, flat, mix, word_names, words
 from cohortlift.llm.repeats import Windows, extended, repeated_windows, with_columns
 
 WINDOW_WORDS = 35
@@ -57,7 +57,7 @@ def word_windows(table: pa.Table, width: int = WINDOW_WORDS) -> Windows:
     """All windows of ``width`` words, each anchored at the first symbol boundary past its margin."""
     data, offsets = flat(table["text"])
     starts, ends, first = words(data, offsets)
-    names = Rolling(BYTE_CODES[data]).of(starts, ends)
+    names = word_names(data, starts, ends)
     n = len(names)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     begin, end = first[text], first[text + 1]

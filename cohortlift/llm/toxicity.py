@@ -28,6 +28,8 @@ from cohortlift.llm.storage import stored, task_count
 FITTED_DOCUMENTS = 20_000
 #: Word beginnings of these lengths are features, so inflected forms share one.
 BEGINNINGS = (4, 5, 6)
+#: Features that a task counts before passing them on.
+COUNTED = 100_000
 #: Ends a feature that stands for a whole word.
 WHOLE = "$"
 #: Penalty on squared weights, in documents.
@@ -58,21 +60,21 @@ def beginnings(text: str) -> set[str]:
 def telling_features(labelled: DataFrame) -> list[str]:
     """Word beginnings that toxic texts have far more often than clean ones, the surest first."""
 
+    def told(toxic: Counter, clean: Counter) -> pa.RecordBatch:
+        names = list(toxic | clean)
+        counts = {"toxic": [toxic[f] for f in names], "clean": [clean[f] for f in names]}
+        kinds = {"feature": pa.string(), "toxic": pa.int64(), "clean": pa.int64()}
+        return pa.RecordBatch.from_pydict({"feature": names} | counts, pa.schema(kinds))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
-            for text, grade in zip(batch["text"].to_pylist(), batch["grade"].to_pylist(), strict=True):
-                (toxic if grade else clean).update(beginnings(text or ""))
-        names = list(toxic)
-        yield pa.RecordBatch.from_pydict(
-            {"feature": names, "toxic": [toxic[f] for f in names], "clean": [0] * len(names)},
-            pa.schema({"feature": pa.string(), "toxic": pa.int64(), "clean": pa.int64()}),
-        )
-        names = list(clean)
-        yield pa.RecordBatch.from_pydict(
-            {"feature": names, "toxic": [0] * len(names), "clean": [clean[f] for f in names]},
-            pa.schema({"feature": pa.string(), "toxic": pa.int64(), "clean": pa.int64()}),
-        )
+            for text, grade in zip(batch["text"], batch["grade"].to_pylist(), strict=True):
+                (toxic if grade else clean).update(beginnings(text.as_py() or ""))
+                if len(toxic) + len(clean) > COUNTED:
+                    yield told(toxic, clean)
+                    toxic, clean = Counter(), Counter()
+        yield told(toxic, clean)
 
     totals = labelled.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     share = totals[0] / max(1, totals[0] + totals[1])
@@ -87,8 +89,8 @@ def telling_features(labelled: DataFrame) -> list[str]:
     both = F.col("toxic") + F.col("clean")
     part = lambda n, expected: F.when(n > 0, n * F.log(n / both / F.lit(expected))).otherwise(0.0)
     evidence = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
-    told = counted.where((2 * F.col("toxic") > (1 + share) * both) & (evidence >= LEAST_EVIDENCE))
-    rows = told.orderBy(evidence.desc(), "feature").collect()
+    telling = counted.where((2 * F.col("toxic") > (1 + share) * both) & (evidence >= LEAST_EVIDENCE))
+    rows = telling.orderBy(evidence.desc(), "feature").collect()
     # A longer beginning in the same texts as the shorter one tells nothing new.
     counts = {row.feature: (row.toxic, row.clean) for row in rows}
     return [feature for feature in counts if counts[feature] != counts.get(feature[:-1])]

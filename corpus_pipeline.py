@@ -7,6 +7,8 @@ what is left is tokenized. Each stage sees only what the previous one kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,35 @@ from cohortlift.llm.substring_dedup import remove_repeated_passages
 from cohortlift.llm.toxicity import grade_toxicity, trained_model
 
 
+def _with_own_columns(docs: DataFrame, added: tuple[str, ...], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` without the columns that it adds; those that ``docs`` has under these names stay."""
+    aside = {name: f"own {name}" for name in added if name in docs.columns}
+    changed = change(docs.withColumnsRenamed(aside)).drop(*added)
+    return changed.withColumnsRenamed({new: name for name, new in aside.items()}).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents graded toxic by a model fitted on the labelled ones."""
-    graded = grade_toxicity(docs, trained_model(spark, docs, tables_dir))
-    return graded.where(~F.col("toxic")).select(docs.columns)
+    """Drop documents graded toxic by a model fitted on the labelled ones.
+
+    Null and empty texts stay, as does everything if there are no labels.
+    """
+    model = trained_model(spark, docs, tables_dir)
+    return _with_own_columns(docs, ("severity", "toxic"), lambda d: grade_toxicity(d, model).where(~F.col("toxic")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Null and blank texts are nobody's copies and stay.
+    """
     linked = link_near_copies(docs.select("doc_id", "text"))
     copies = stored(linked.where("doc_id != component_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 35 words or more that occur elsewhere too; every document stays."""
-    cut = remove_repeated_passages(docs)
+    """Cut passages of 35 words or more that occur elsewhere too; every document stays, null texts as null."""
+    cut = _with_own_columns(docs, ("n_words", "n_removed"), remove_repeated_passages)
     size = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cut.withColumn("n_chars", F.coalesce(size, F.lit(0))).select(docs.columns)
 
