@@ -1,10 +1,11 @@
 """The highest inner products of query vectors with all others, found exactly.
 
 Vectors lie in blocks. Each coordinate of a block is a list sorted by value,
-and lists are read from the end that favours the query, a stretch at a time,
-never jumping to a vector's other coordinates. What was read bounds every
-vector's score from below and above. Reading stops when no vector outside of
-the best can still qualify; only then are the remaining scores completed.
+and lists are read from the end that favours the query, a stretch at a time.
+What was read bounds every vector's score from below and above. Each query
+first meets one block, and its ``k``-th best score there is the bar for all
+others: a block whose best conceivable score is lower isn't read, and reading
+stops once few vectors can still reach the bar. Only their scores are completed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ from cohortlift.llm.storage import stored
 
 BLOCK_ROWS = 4096
 #: Stretches in which a block's lists are read.
-STRETCHES = 8
+STRETCHES = 4
+#: Reading stops at one open vector in so many: completing their scores then costs less than another stretch.
+FEW = 16
+#: Queries that read a block's lists together.
+READERS = 256
 SCALE = 256
 
 
@@ -64,81 +69,123 @@ def _blocks(vectors: DataFrame, name: str) -> DataFrame:
 class SortedLists:
     """A block of vectors as one sorted list per coordinate."""
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.rows = ids[order], rows[order]
-        self.order = np.argsort(self.rows, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.rows, self.order, axis=0)
-
-    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but ``own``; ties go to the smaller id."""
-        n, width = self.rows.shape
-        lists = np.flatnonzero(query)
-        up = query[lists] > 0
-        # What a list can still add to a vector at most and at least, once read to some depth.
-        floor = np.where(up, self.values[0, lists], self.values[-1, lists]) * query[lists]
-        low, high = np.full(n, floor.sum()), np.full(n, 0)
-        seen = np.zeros((n, len(lists)), bool)
-        known = np.zeros(n, np.int64)
-        alive = np.flatnonzero(self.ids != own)
-        step = -(-n // STRETCHES)
-        for depth in range(step, n + step, step):
-            a, b = depth - step, min(depth, n)
-            down = np.concatenate((np.arange(n - b, n - a), np.arange(a, b))).reshape(2, -1)
-            spots = down[np.where(up, 0, 1)].T
-            found = self.order[spots, lists]
-            known += np.bincount(
-                found.ravel(), weights=(self.values[spots, lists] * query[lists]).ravel(), minlength=n
-            ).astype(np.int64)
-            seen[found, np.arange(len(lists))] = True
-            edge = self.values[np.where(up, n - b, b - 1), lists] * query[lists]
-            low = known + floor.sum() - seen @ floor
-            high = known + edge.sum() - seen @ edge
-            if len(alive) > k:
-                bar = np.partition(low[alive], -k)[-k]
-                alive = alive[high[alive] >= bar]
-            if len(alive) <= 4 * k:
+    def __init__(self, ids: bytes, rows: bytes) -> None:
+        names = np.frombuffer(ids, np.int64)
+        order = np.argsort(names, kind="stable")
+        self.ids, self.rows = names[order], _matrix(rows, len(names))[order]
+        self.lists = np.sort(self.rows, axis=0)
+
+    def candidates(self, names: np.ndarray, queries: np.ndarray, bars: np.ndarray, k: int) -> np.ndarray:
+        """Which vectors (columns) can still be among the ``k`` best of which query (rows).
+
+        ``bars`` are scores that a query's best are known to reach.
+        """
+        n, least, most = len(self.ids), self.lists[0], self.lists[-1]
+        gains, losses = np.maximum(queries, 0), np.minimum(queries, 0)
+        able = self.ids != names[:, None]
+        reading = gains @ most + losses @ least >= bars
+        able[~reading] = False
+        reading = np.flatnonzero(reading)
+        stretch = -(-n // STRETCHES)
+        for depth in range(stretch, n, stretch):
+            # Lists are read down to `high` for positive weights, and up to `low` for negative ones.
+            high, low = self.lists[n - depth], self.lists[depth - 1]
+            up, down, open_ = gains[reading], losses[reading], able[reading]
+            upper = up @ np.maximum(self.rows, high).T + down @ np.minimum(self.rows, low).T
+            lower = up @ np.where(self.rows >= high, self.rows, least).T
+            lower += down @ np.where(self.rows <= low, self.rows, most).T
+            if n >= k:
+                sure = np.partition(np.where(open_, lower, -np.inf), -k, axis=1)[:, -k]
+                bars = bars.copy()
+                bars[reading] = np.maximum(bars[reading], sure)
+            able[reading] = open_ & (upper >= bars[reading, None])
+            reading = reading[able[reading].sum(axis=1) * FEW > n]
+            if not len(reading):
                 break
-        scores = self.rows[alive] @ query
-        top = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[top]], scores[top]
+        return able
+
+    def best(
+        self, names: np.ndarray, queries: np.ndarray, bars: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of its ``k`` best vectors at or above its bar; ties go to the smaller id."""
+        for at in range(0, len(names), READERS):
+            part = slice(at, at + READERS)
+            able = self.candidates(names[part], queries[part], bars[part], k)
+            for query, bar, own in zip(queries[part], bars[part], able):
+                found = np.flatnonzero(own)
+                scores = self.rows[found] @ query
+                top = np.lexsort((self.ids[found], -scores))[:k]
+                top = top[scores[top] >= bar]
+                yield self.ids[found[top]], scores[top]
+
+
+def _matrix(rows: bytes, n: int) -> np.ndarray:
+    """Packed whole numbers as doubles, which hold every score exactly and multiply fast."""
+    return np.frombuffer(rows, np.int64).reshape(n, -1).astype(np.float64)
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, SortedLists, np.ndarray, np.ndarray]]:
+    """Each row with its block's lists, the ids of its queries and their vectors."""
+    last, lists = None, None
+    for batch in batches:
+        for at in range(len(batch)):
+            row = batch.slice(at, 1).to_pylist()[0]
+            if row["block"] != last:
+                last, lists = row["block"], SortedLists(row["ids"], row["rows"])
+            names = np.frombuffer(row["query_ids"], np.int64)
+            yield row, lists, names, _matrix(row["asked"], len(names))
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best partners of each query: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` (long) and ``vector`` (array of long, below
-    2**20 in size); vectors of different length have no product. A query never
-    meets a row with its own id. Equal scores rank by the smaller ``vec_id``,
-    repeated vectors count each, and with fewer than ``k`` partners all are
-    returned. Queries meet vectors block by block, and each block answers with
-    its own best only.
+    2**20 in size, at most 8192 of them); vectors of different length have no
+    product. A query never meets a row with its own id. Equal scores rank by
+    the smaller ``vec_id``, repeated vectors count each, and with fewer than
+    ``k`` partners all are returned. Queries meet vectors block by block, and
+    each block answers only with what can be among the best of all.
     """
     corpus = _blocks(vectors, "vectors")
-    asked = _blocks(queries, "queries").select("width", F.col("ids").alias("query_ids"), F.col("rows").alias("asked"))
+    asked = _blocks(queries, "queries").select(
+        "width", F.col("block").alias("asked_block"), F.col("ids").alias("query_ids"), F.col("rows").alias("asked")
+    )
     numbers = corpus.groupBy("width").agg(F.collect_list("block").alias("blocks"))
-    pairs = asked.join(numbers, "width").withColumn("block", F.explode("blocks")).drop("blocks", "width")
+    rows = corpus.drop("width")
+
+    def first_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, lists, names, wanted in _meetings(batches):
+            found = lists.best(names, wanted, np.full(len(names), -np.inf), k)
+            bars = np.array([scores[-1] if len(scores) == k else -np.inf for _, scores in found])
+            columns = {name: [row[name]] for name in ("width", "query_ids", "asked")}
+            yield pa.RecordBatch.from_pydict(
+                columns | {"bars": [bars.tobytes()]},
+                pa.schema({"width": pa.int32(), "query_ids": pa.binary(), "asked": pa.binary(), "bars": pa.binary()}),
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, lists = None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["block"] != last:
-                    ids = np.frombuffer(row["ids"], np.int64)
-                    last, lists = row["block"], SortedLists(ids, np.frombuffer(row["rows"], np.int64).reshape(len(ids), -1))
-                names = np.frombuffer(row["query_ids"], np.int64)
-                asked = np.frombuffer(row["asked"], np.int64).reshape(len(names), -1)
-                found = [lists.best(query, name, k) for name, query in zip(names.tolist(), asked)]
-                sizes = [len(ids) for ids, _ in found]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "query_id": pa.array(np.repeat(names, sizes)),
-                        "vec_id": pa.array(np.concatenate([ids for ids, _ in found]).astype(np.int64)),
-                        "score": pa.array(np.concatenate([scores for _, scores in found]).astype(np.int64)),
-                    }
-                )
-
-    met = pairs.join(corpus.drop("width"), "block").mapInArrow(run, "query_id long, vec_id long, score long")
+        for row, lists, names, wanted in _meetings(batches):
+            found = list(lists.best(names, wanted, np.frombuffer(row["bars"]), k))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "query_id": pa.array(np.repeat(names, [len(ids) for ids, _ in found])),
+                    "vec_id": pa.array(np.concatenate([ids for ids, _ in found])),
+                    "score": pa.array(np.concatenate([scores for _, scores in found]).astype(np.int64)),
+                }
+            )
+
+    # Query blocks start at different blocks, so that no block is the first of all.
+    start = F.element_at("blocks", (F.pmod(F.xxhash64("asked_block"), F.size("blocks")) + 1).cast("int"))
+    barred = (
+        asked.join(numbers, "width")
+        .withColumn("block", start)
+        .drop("blocks")
+        .join(rows, "block")
+        .mapInArrow(first_bars, "width int, query_ids binary, asked binary, bars binary")
+    )
+    pairs = stored(barred, "barred").join(numbers, "width").withColumn("block", F.explode("blocks"))
+    met = pairs.drop("blocks", "width").join(rows, "block")
+    met = met.mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

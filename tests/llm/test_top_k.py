@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from cohortlift.llm.top_k import top_products, whole_vectors
+import numpy as np
+
+from cohortlift.llm.top_k import SortedLists, top_products, whole_vectors
 
 
 def test_best_partners_match_all_products(spark):
@@ -25,3 +27,16 @@ def test_best_partners_match_all_products(spark):
     assert {tuple(r) for r in got} == want
     assert len(got) == len(want)
     assert top_products(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_blocks_out_of_reach_are_not_read():
+    rng = np.random.default_rng(3)
+    near, far = rng.integers(200, 256, (400, 8)), rng.integers(0, 50, (400, 8))
+    ids = np.arange(400)
+    query, name = np.full((1, 8), 9.0), np.array([-1])
+    scores = np.sort(near @ query[0])
+    reached = SortedLists(ids.tobytes(), near.tobytes())
+    assert not SortedLists(ids.tobytes(), far.tobytes()).candidates(name, query, scores[-5:-4], 5).any()
+    assert 5 <= reached.candidates(name, query, np.array([-np.inf]), 5).sum() < 400
+    [(_, best)] = reached.best(name, query, scores[-5:-4], 5)
+    assert best.tolist() == scores[:-6:-1].tolist()
