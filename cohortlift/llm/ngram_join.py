@@ -298,7 +298,8 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
     distinct = stored(distinct, "distinct")
     families = _least_reachable(_candidates(distinct, crowd)).withColumnRenamed("least", "family")
     heads = families.select(F.col("family").alias("doc"), "family").distinct()
-    members = distinct.select("doc", "n_shingles", "shingles").join(families.union(heads), "doc")
+    # Hashing the ids saves sorting the sets.
+    members = distinct.select("doc", "n_shingles", "shingles").join(families.union(heads).hint("shuffle_hash"), "doc")
     linked = _linked(members, part)
     spoken = distinct.select("n_shingles", "content", "doc").join(linked, "doc", "left")
     spoken = stored(

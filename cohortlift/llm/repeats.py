@@ -94,9 +94,14 @@ def unpack(payload: bytes) -> pa.Table:
 
 
 def block_rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows one by one, so that only one block is copied at a time."""
+    """The rows one by one, so that only one block is copied at a time.
+
+    Python workers outlive their tasks, so what a block's arrays took goes back to the system.
+    """
     for at in range(len(batch)):
         yield batch.slice(at, 1).to_pylist()[0]
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def _distinct(pairs: Pairs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

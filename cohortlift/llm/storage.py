@@ -12,7 +12,7 @@ from cohortlift.sources.store import workspace_root
 
 
 #: Bytes that Spark hands to a Python worker at once. Texts are long: by rows alone, a batch could fill its memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 @contextmanager

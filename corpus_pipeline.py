@@ -43,7 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """
     linked = link_near_copies(docs.select("doc_id", "text"))
     copies = stored(linked.where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Hashing the ids saves sorting the texts.
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Drop documents that contain a benchmark item."""
     leaks = leaked_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     leaks = stored(leaks.select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
