@@ -75,7 +75,8 @@ def pack(docs: DataFrame, name: str) -> DataFrame:
         if held:
             yield _block(first + n, held)
 
-    return stored(docs.mapInArrow(run, "block long, payload binary"), name)
+    # Payloads are compressed already; a second time would only take buffers as large as they are.
+    return stored(docs.mapInArrow(run, "block long, payload binary"), name, compression="uncompressed")
 
 
 def _block(number: int, tables: list[pa.Table]) -> pa.RecordBatch:
@@ -239,9 +240,10 @@ def repeated_windows(
                 repeated[look] |= np.isin(codes_of((names, names), row["fine"], ranges), (SHARED, SPEAKER))
                 yield finish(table, windows.starts[repeated])
 
+    # Hashing the small answers saves sorting the payloads.
     blocks = pack(docs, "blocks")
-    blocks = blocks.join(compare(blocks, anchors, ranges, "coarse"), "block", "left")
-    blocks = blocks.join(compare(blocks, edges, ranges, "fine"), "block", "left")
+    blocks = blocks.join(compare(blocks, anchors, ranges, "coarse").hint("shuffle_hash"), "block", "left")
+    blocks = blocks.join(compare(blocks, edges, ranges, "fine").hint("shuffle_hash"), "block", "left")
     return blocks.mapInArrow(apply, schema)
 
 

@@ -29,8 +29,8 @@ def _small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet (with the writer's ``options``) to a fresh shared folder and read it back.
 
     Cuts the lineage: a lost executor rereads the files instead of repeating
     the work. The folder stays until the shared folder itself is cleaned,
@@ -39,7 +39,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{workspace_root(spark)}/text-{uuid.uuid4().hex}/{name}"
     with _small_batches(spark):
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
