@@ -236,3 +236,28 @@ def cluster_fit_quality(
         )
         .select(F.col("cluster").cast("int"), "customers", "within_ss", "mean_distance")
     )
+
+
+def profile_drift(labelled: DataFrame, profiles: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each segment's current feature means against its stored profile: one row per segment and feature.
+
+    ``difference_in_sd`` is in standard deviations over all customers, null for
+    a constant feature. A segment without customers has no current means.
+    """
+    spread = labelled.agg(*[F.stddev_pop(c).alias(f"sd_{c}") for c in features]).first()
+    means = labelled.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(f"now_{c}") for c in features]
+    )
+    rows = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.coalesce("customers", F.lit(0)).alias("customers"),
+            F.col(c).cast("double").alias("stored_mean"),
+            F.col(f"now_{c}").alias("refitted_mean"),
+            (F.col(f"now_{c}") - F.col(c)).alias("difference"),
+            ((F.col(f"now_{c}") - F.col(c)) / F.lit(spread[f"sd_{c}"] or None).cast("double")).alias("difference_in_sd"),
+        )
+        for c in features
+    ]
+    both = profiles.select(F.col("cluster").cast("int"), *features).join(means, "cluster", "left")
+    return both.select("cluster", F.inline(F.array(*rows)))

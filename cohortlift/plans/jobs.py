@@ -26,6 +26,7 @@ from cohortlift.operators.clustering import (
     collect_centres,
     lloyd_refit,
     nearest_label,
+    profile_drift,
 )
 from cohortlift.operators.features import (
     FEATURE_TABLE_COLUMNS,
@@ -38,6 +39,7 @@ from cohortlift.operators.features import customer_daily_activity as daily_activ
 from cohortlift.operators.outliers import feature_stats
 from cohortlift.operators.outliers import outlier_counts as count_outliers
 from cohortlift.operators.scaling import minmax_scale, standardize
+from cohortlift.sources.cleaning import clean_rides, undated_requests
 from cohortlift.sources.feed import (
     current_state,
     late_messages,
@@ -92,6 +94,14 @@ def ride_requests_load(spark: SparkSession, tables_dir: str, store: TableStore |
     return _store(spark, store).replace("rides", by_day, partition_by=("ride_day",), max_records_per_file=0)
 
 
+def ride_requests_clean(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store and return one clean row per dated request; undated requests go to a quarantine table."""
+    store = _store(spark, store)
+    rides = Tables(spark, tables_dir).rides()
+    store.replace("undated_requests", undated_requests(rides))
+    return store.replace("clean_rides", clean_rides(rides))
+
+
 def population_snapshot(
     spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN, store: TableStore | None = None
 ) -> DataFrame:
@@ -382,6 +392,17 @@ def segment_label_drift(spark: SparkSession, tables_dir: str, config: RunConfig
     )
 
 
+def _refitted(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
+    """Surviving customers' features with their segment, refitted from the stored profiles."""
+    t = Tables(spark, tables_dir)
+    kept = materialized(P.survivors(_stored_features(spark, tables_dir, config), config))
+    stats = feature_stats(kept, FEATURES)
+    z = standardize(kept, FEATURES, "z_", keep=FEATURE_TABLE_COLUMNS, stats=stats).checkpoint()
+    start = collect_centres(standardize(t.profiles(), FEATURES, "z_", keep=("cluster",), stats=stats), P.Z_FEATURES)
+    centres, _ = lloyd_refit(z, P.Z_FEATURES, start, config.max_iter)
+    return z.select(*FEATURE_TABLE_COLUMNS, nearest_label(P.Z_FEATURES, centres).cast("int").alias("cluster"))
+
+
 def segment_refit_warm_start(
     spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN, store: TableStore | None = None
 ) -> DataFrame:
@@ -392,18 +413,17 @@ def segment_refit_warm_start(
     changes label. Stores the refitted labels and per-segment raw means.
     """
     store = _store(spark, store)
-    t = Tables(spark, tables_dir)
-    kept = materialized(P.survivors(_stored_features(spark, tables_dir, config), config))
-    stats = feature_stats(kept, FEATURES)
-    z = standardize(kept, FEATURES, "z_", keep=FEATURE_TABLE_COLUMNS, stats=stats).checkpoint()
-    start = collect_centres(standardize(t.profiles(), FEATURES, "z_", keep=("cluster",), stats=stats), P.Z_FEATURES)
-    centres, _ = lloyd_refit(z, P.Z_FEATURES, start, config.max_iter)
-    labelled = z.select(*FEATURE_TABLE_COLUMNS, nearest_label(P.Z_FEATURES, centres).cast("int").alias("cluster"))
+    labelled = _refitted(spark, tables_dir, config)
     labels = store.replace("refit_labels", labelled.select("customer_request_id", "cluster"))
     store.replace("refit_profiles", P.cluster_summary(labelled))
     return labels
 
 
+def segment_profile_drift(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """How far each refitted segment's feature means have moved from its stored profile."""
+    return profile_drift(_refitted(spark, tables_dir, config), Tables(spark, tables_dir).profiles(), FEATURES)
+
+
 def approx_feature_quantiles(spark: SparkSession, tables_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Approximate quantiles of each clustering feature over the population."""
     return feature_quantiles(_features(spark, tables_dir, config), FEATURES)

@@ -682,3 +682,95 @@ FROM told GROUP BY 1
 
 # Holds for the columns that don't depend on the fitted segments.
 LIFT_RUN_RECOMPUTE_SQL = f"WITH {_lift('2024-04-25', '2024-06-21')} SELECT * FROM lift"
+
+RIDE_REQUESTS_CLEAN_SQL = """
+WITH letters AS (
+  SELECT DISTINCT ON (request_id) *, upper(regexp_replace(status, '[^A-Za-z]', '', 'g')) AS s
+  FROM ride_requests WHERE created_date IS NOT NULL)
+SELECT request_id, customer_request_id, created_date,
+       CASE WHEN s IN ('DELIVERED', 'CANCELLED', 'PENDING', 'EXPIRED', 'ACCEPTED') THEN s
+            WHEN s = 'CANCELED' THEN 'CANCELLED' WHEN s = 'NODRIVER' THEN 'NO_DRIVER' END AS status,
+       ride, service_type, fare_amount, ingested_at
+FROM letters
+"""
+
+LIFT_PLACEBO_SQL = f"""
+WITH {_lift()},
+placebo AS (
+  SELECT r.created_date, r.cluster, CAST(sum(coalesce(r.ride, 0)) AS BIGINT) AS rides
+  FROM base_rows r WHERE customer_request_id NOT IN (SELECT customer_id FROM enrollments)
+  GROUP BY r.created_date, r.cluster, r.customer_request_id),
+p AS (
+  SELECT cluster, count(*) AS n, sum(rides) AS rides,
+         sum(greatest(rides - CAST(round_even(avg_rides_per_customer, 0) AS BIGINT), 0)) AS more
+  FROM placebo JOIN base USING (created_date, cluster) GROUP BY 1),
+t AS (
+  SELECT assigned_cluster AS cluster, count(*) AS n, sum(rides) AS rides, sum(incremental_rides) AS more
+  FROM lift WHERE incremental_rides IS NOT NULL GROUP BY 1)
+SELECT CAST(cluster AS INTEGER) AS cluster,
+       coalesce(p.n, 0) AS placebo_days, CAST(coalesce(p.rides, 0) AS BIGINT) AS placebo_rides,
+       CAST(coalesce(p.more, 0) AS BIGINT) AS placebo_incremental, p.more / nullif(p.rides, 0) AS placebo_share,
+       coalesce(t.n, 0) AS target_days, CAST(coalesce(t.rides, 0) AS BIGINT) AS target_rides,
+       CAST(coalesce(t.more, 0) AS BIGINT) AS target_incremental, t.more / nullif(t.rides, 0) AS target_share,
+       t.more / nullif(t.rides, 0) - p.more / nullif(p.rides, 0) AS excess_share
+FROM p FULL OUTER JOIN t USING (cluster)
+"""
+
+# Every customer is paired with all others of the segment: plain, and only fit for small tables.
+LIFT_CONFIDENCE_SQL = f"""
+WITH {_lift()},
+per AS (
+  SELECT assigned_cluster AS g, customer_request_id AS c, sum(rides) AS r, sum(incremental_rides) AS i
+  FROM lift WHERE incremental_rides IS NOT NULL GROUP BY 1, 2),
+both_levels AS (SELECT g, c, r, i FROM per UNION ALL SELECT -1, c, r, i FROM per),
+without AS (
+  SELECT a.g, a.c, sum(b.i) / nullif(sum(b.r), 0) AS share
+  FROM both_levels a JOIN both_levels b ON a.g = b.g AND a.c <> b.c GROUP BY 1, 2),
+errors AS (
+  SELECT g, CASE WHEN count(share) = count(*) THEN sqrt((count(*) - 1) * var_pop(share)) END AS e FROM without GROUP BY 1),
+totals AS (
+  SELECT s.g, count(c) AS customers, CAST(coalesce(sum(r), 0) AS BIGINT) AS rides,
+         CAST(coalesce(sum(i), 0) AS BIGINT) AS incremental_rides
+  FROM (SELECT DISTINCT g FROM per UNION ALL SELECT -1) s LEFT JOIN both_levels USING (g) GROUP BY 1)
+SELECT CAST(nullif(g, -1) AS INTEGER) AS assigned_cluster, customers, rides, incremental_rides,
+       incremental_rides / nullif(rides, 0) AS incremental_share, e AS standard_error,
+       incremental_rides / nullif(rides, 0) - 1.96 * e AS low, incremental_rides / nullif(rides, 0) + 1.96 * e AS high
+FROM totals LEFT JOIN errors USING (g)
+"""
+
+
+def _choice(rounded: bool, clipped: bool, zero: bool, targets: bool) -> str:
+    """The headline lift under one combination of choices."""
+    base = "round_even(b, 0)" if rounded else "b"
+    more = f"greatest(rides - {base}, 0)" if clipped else f"rides - {base}"
+    label = "coalesce(l.cluster, 0)" if zero else "l.cluster"
+    who = "" if targets else "WHERE s.customer_request_id NOT IN (SELECT customer_id FROM enrollments)"
+    known = "" if zero else "WHERE t.customer_request_id IN (SELECT customer_request_id FROM assigned)"
+    return f"""SELECT {rounded} AS rounded, {clipped} AS clipped, {zero} AS default_zero, {targets} AS targets_in_baseline,
+  count(*) AS target_days, {_sum0('rides')} AS rides, CAST(coalesce(sum({more}), 0) AS DOUBLE) AS incremental_rides,
+  sum({more}) / nullif(sum(rides), 0) AS incremental_share
+FROM (
+  SELECT t.rides, u.b FROM tday t JOIN (
+    SELECT CAST(s.created_date AS DATE) AS d, {label} AS g,
+           sum(coalesce(ride, 0)) / count(DISTINCT s.customer_request_id) AS b
+    FROM snap s LEFT JOIN segment_labels l USING (customer_request_id) {who} GROUP BY 1, 2) u
+  ON u.d = t.created_date AND u.g = t.assigned_cluster {known})"""
+
+
+_CHOICES = [(r, c, z, t) for r in (True, False) for c in (True, False) for z in (True, False) for t in (True, False)]
+
+LIFT_SENSITIVITY_SQL = f"WITH {_SNAPSHOT}, {_target_daily()} {' UNION ALL '.join(_choice(*c) for c in _CHOICES)}"
+
+LIFT_BY_SERVICE_TYPE_SQL = f"""
+WITH {_lift()},
+classes AS (
+  SELECT CAST(r.created_date AS DATE) AS created_date, r.customer_request_id, lower(trim(r.service_type)) AS service_type,
+         sum(coalesce(r.ride, 0)) AS class_rides
+  FROM ride_requests r JOIN pairs p ON r.customer_request_id = p.customer_id AND r.created_date > p.joining_date
+  WHERE r.created_date >= TIMESTAMP '2024-03-01 00:00:00' AND r.created_date < TIMESTAMP '2024-07-01 00:00:00'
+  GROUP BY 1, 2, 3 HAVING max(r.ride) > 0)
+SELECT service_type, count(DISTINCT customer_request_id) AS targets, count(*) AS target_days,
+       {_sum0('class_rides')} AS class_rides, {_sum0('rides')} AS rides,
+       {_sum0('incremental_rides')} AS incremental_rides, {_sum0('organic_rides')} AS organic_rides
+FROM lift JOIN classes USING (created_date, customer_request_id) GROUP BY 1
+"""

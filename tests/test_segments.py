@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cohortlift.operators.clustering import fit_kmeans, lloyd_refit
+from cohortlift.operators.clustering import fit_kmeans, lloyd_refit, profile_drift
 from cohortlift.plans import jobs, pipeline
 from cohortlift.plans.config import DEFAULT_RUN
 
@@ -84,3 +84,14 @@ def test_warm_start_labels_are_nearest_final_centres(spark, data_root, store):
     assert (own <= d.min(1) + 1e-9).all()
     assert set(labels.cluster) <= set(range(5))
     assert store.read("refit_profiles").count() == labels.cluster.nunique()
+
+
+def test_profile_drift_of_moved_and_empty_segments(spark):
+    labelled = spark.createDataFrame([(0, 1.0, 5.0), (0, 3.0, 5.0)], "cluster int, a double, b double")
+    stored = spark.createDataFrame([(0, 1.5, 4.0), (1, 9.0, 5.0)], "cluster int, a double, b double")
+    assert sorted(map(tuple, profile_drift(labelled, stored, ("a", "b")).collect())) == [
+        (0, "a", 2, 1.5, 2.0, 0.5, 0.5),
+        (0, "b", 2, 4.0, 5.0, 1.0, None),
+        (1, "a", 0, 9.0, None, None, None),
+        (1, "b", 0, 5.0, None, None, None),
+    ]
