@@ -1,7 +1,9 @@
 """Link documents whose five-word shingles overlap by four fifths or more.
 
 Two linked documents share many of the shingles that come first in hash
-order, so only documents with such a shingle in common are candidates. Each
+order, so only documents with such a shingle in common are candidates. Of
+these shingles each document leaves out its most frequent ones, as many as a
+link can do without, so a common line brings few documents together. Each
 document is a point: its shingles are hashed into groups and counted. Summed
 coordinate minima bound how much two points, or a point and a box of points,
 can share. Candidates whose bound allows a link form families. Inside a family
@@ -32,7 +34,9 @@ GROUPS = 256
 BOX = 32
 #: Documents of a block whose points are counted together.
 POINTS_AT_ONCE = 2048
-#: Documents around one leading shingle whose points are compared; larger groups go on as one family.
+#: Leading shingles of more documents than this are ordered by how many they have.
+FREQUENT = 1000
+#: Documents around one leading shingle whose points one task compares; larger groups are dealt over several.
 CROWD = 10_000
 #: Shingles that one task compares.
 PART = 1 << 20
@@ -56,17 +60,21 @@ def shingles(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return names[new], np.searchsorted(text[new], np.arange(len(count) + 1))
 
 
-def leading(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of each text's first shingles, and how many of them a linked text must share.
+def lead_sizes(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles of a set lead it, and how many of them a linked text must share.
 
     Linked texts share at least 80% of the larger set, so all but 20% of a
     set's shingles are common, and its first 40% hold a fifth of the set that
     is. The partner may be smaller by a fifth, hence 16%.
     """
-    size = np.diff(first)
-    take = np.minimum(size, size - (size * PERCENT + 99) // 100 + size // 5 + 1)
-    text = np.repeat(np.arange(len(size)), take)
-    return first[text] + np.arange(len(text)) - np.repeat(np.cumsum(take) - take, take), size * 16 // 100 + 1
+    return np.minimum(size, size - (size * PERCENT + 99) // 100 + size // 5 + 1), size * 16 // 100 + 1
+
+
+def leading(first: np.ndarray) -> np.ndarray:
+    """Places of each text's first shingles."""
+    take, _ = lead_sizes(np.diff(first))
+    text = np.repeat(np.arange(len(take)), take)
+    return first[text] + np.arange(len(text)) - np.repeat(np.cumsum(take) - take, take)
 
 
 def points(names: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -148,20 +156,58 @@ def _possible(table: pa.Table) -> pa.Table:
     return pa.table({"doc": np.maximum(doc, other)[moved], "low": np.minimum(doc, other)[moved]})
 
 
-def _candidates(distinct: DataFrame, crowd: int) -> DataFrame:
+def _keyed(distinct: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
+    """Leading shingles that each document shares with others: ``doc``, ``key``.
+
+    With ``frequent``, the most frequent shingles in rising order, a document
+    leaves out its last ones in that order, one fewer than a linked text must
+    share. The first one that two linked texts have in common stays in both.
+    """
+    if frequent is not None:
+        by_name = np.argsort(frequent)
+        known = np.append(frequent[by_name], np.uint64(2**64 - 1))
+        rank = np.append(by_name + 1, 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            take, need = lead_sizes(batch["n_shingles"].to_numpy())
+            keys = []
+            for k, n, names, shared in zip(take, need, batch["shingles"], batch["shared"]):
+                lead = np.frombuffer(names.as_buffer(), np.uint64, k)
+                lead = lead[np.unpackbits(np.frombuffer(shared.as_buffer(), np.uint8), count=k).astype(bool)]
+                if frequent is not None:
+                    spot = np.searchsorted(known[:-1], lead)
+                    order = np.argsort(np.where(known[spot] == lead, rank[spot], 0), kind="stable")
+                    lead = lead[order[: len(lead) - n + 1]]
+                keys.append(lead)
+            doc = np.repeat(batch["doc"].to_numpy(), [len(k) for k in keys])
+            key = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_pydict({"doc": pa.array(doc, pa.int64()), "key": pa.array(key.view(np.int64))})
+
+    return distinct.select("doc", "n_shingles", "shingles", "shared").mapInArrow(run, "doc long, key long")
+
+
+def _candidates(distinct: DataFrame, crowd: int, frequent: int) -> DataFrame:
     """Pairs ``doc``, ``low`` that connect all documents which may be linked."""
-    keyed = distinct.select("doc", F.explode("keys").alias("key"))
+    often = stored(_keyed(distinct).groupBy("key").count().where(F.col("count") > frequent), "frequent")
+    # There are at most as many as all leading shingles divided by ``frequent``.
+    order = often.orderBy("count", "key").select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
+    keyed = _keyed(distinct, order)
     groups = keyed.groupBy("key").agg(
         F.count("*").alias("n"), F.min("doc").alias("low"), F.bit_xor(F.xxhash64("doc")).alias("who")
     )
     # Neighbouring shingles often have the same documents, which need only one look.
     groups = groups.where("n > 1").groupBy("n", "low", "who").agg(F.min("key").alias("key"))
-    members = stored(keyed.join(groups.drop("who"), "key"), "members")
-    buckets = max(4 * task_count(distinct), members.count() // 50_000)
-    small = members.where(F.col("n") <= crowd).select("key", "doc")
-    small = small.join(distinct.select("doc", "n_shingles", "point"), "doc")
-    near = small.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInArrow(_possible, "doc long, low long")
-    return near.union(members.where((F.col("n") > crowd) & (F.col("doc") > F.col("low"))).select("doc", "low"))
+    members = stored(keyed.join(groups.select("key", "n"), "key"), "members")
+    # A crowd is cut into slices, and every two slices meet in a cell of their own.
+    slices = F.when(F.col("n") > crowd, F.ceil(2 * F.col("n") / crowd)).otherwise(1)
+    dealt = members.withColumn("slices", slices).withColumn("slice", F.expr("pmod(xxhash64(doc), slices)"))
+    dealt = dealt.join(distinct.select("doc", "n_shingles", "point"), "doc")
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
+    cell = F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other"))
+    cells = dealt.select(F.when(F.col("slices") > 1, cell).otherwise(F.col("key")).alias("key"), "doc", "n_shingles", "point")
+    buckets = max(4 * task_count(distinct), (members.agg(F.sum(slices)).first()[0] or 0) // 50_000)
+    return cells.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInArrow(_possible, "doc long, low long")
 
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
@@ -197,14 +243,13 @@ def _dealt(members: DataFrame, part: int, name: str) -> DataFrame:
 
 
 def _linked(members: DataFrame, part: int) -> DataFrame:
-    """``doc`` and ``component`` of ``members`` (``family``, ``doc``, ``n_shingles``, ``shingles``).
+    """``doc`` and ``component`` of ``members``: dealt documents of families, with their ``shingles``.
 
     A family of several parts is first linked part by part, then through one
     document of each component found. Most copies are together by then. Those
     outside the family's largest component are compared with all of its parts.
     """
     found = "family long, doc long, component long"
-    members = _dealt(members, part, "part")
     linked = stored(members.groupBy("family", "part").applyInArrow(_link, found), "linked")
     wide = members.where("parts > 1")
     if wide.isEmpty():
@@ -228,7 +273,7 @@ def _linked(members: DataFrame, part: int) -> DataFrame:
     return linked.select("doc").join(least, "doc", "left").select("doc", F.coalesce("least", "doc").alias("component"))
 
 
-def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> DataFrame:
+def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART, frequent: int = FREQUENT) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every row, from ``doc_id`` (long, unique) and ``text``.
 
     Words are split at ASCII white space, A to Z count as a to z. A text's set
@@ -237,7 +282,9 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
     theirs; ``component_id`` is the least ``doc_id`` that links lead to. A null
     or blank text has no shingles and is alone. Equal sets are compared as one,
     so exact copies cost nothing. ``crowd`` and ``part`` bound what one task
-    compares (documents around one shingle, and shingles); they don't change the result.
+    compares (documents around one shingle, and shingles), and shingles of more than
+    ``frequent`` documents are the last to bring documents together; none of them
+    changes the result.
     Columns of the added names are replaced; an empty table gives an empty one.
     """
     ranges = 4 * task_count(docs)
@@ -247,7 +294,7 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
             T.StructField("n_shingles", long),
             T.StructField("content", long),
-            T.StructField("keys", T.ArrayType(long, False)),
+            T.StructField("shared", binary),
             T.StructField("shingles", binary),
             T.StructField("point", binary),
         ]
@@ -255,7 +302,7 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
 
     def first_shingles(row: dict) -> tuple[np.ndarray, np.ndarray]:
         names, first = shingles(unpack(row["payload"]))
-        names = names[leading(first)[0]]
+        names = names[leading(first)]
         return names, np.zeros(len(names), np.uint64)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,25 +310,24 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
             for row in block_rows(batch):
                 table = unpack(row["payload"])
                 names, first = shingles(table)
-                place, need = leading(first)
-                lead = names[place]
+                lead = names[leading(first)]
                 shared = codes_of((lead, np.zeros(len(lead), np.uint64)), row["lead"], ranges) != ALONE
-                text = np.searchsorted(first, place[shared], side="right") - 1
-                count = np.bincount(text, minlength=len(need))
-                keys = np.split(lead[shared].astype(np.int64), np.cumsum(count)[:-1])
-                keys = [k[: max(0, len(k) - n + 1)] for k, n in zip(keys, need.tolist(), strict=True)]
+                take, need = lead_sizes(np.diff(first))
+                shared = np.split(shared, np.cumsum(take)[:-1])
+                # Texts that share too few of their leading shingles are linked with none.
+                able = [s.sum() >= n for s, n in zip(shared, need, strict=True)]
                 sums = np.append(np.uint64(0), np.cumsum(mix(names)))
                 point: list[bytes | None] = []
-                for a in range(0, len(keys), POINTS_AT_ONCE):
+                for a in range(0, len(able), POINTS_AT_ONCE):
                     part = first[a : a + POINTS_AT_ONCE + 1]
                     at = np.minimum(points(names[part[0] : part[-1]], part - part[0]), 255).astype(np.uint8)
-                    point += [p.tobytes() if len(k) else None for p, k in zip(at, keys[a:])]
+                    point += [p.tobytes() if ok else None for p, ok in zip(at, able[a:])]
                 columns = {
                     "n_shingles": pa.array(np.diff(first)),
                     "content": pa.array((sums[first[1:]] - sums[first[:-1]]).astype(np.int64)),
-                    "keys": pa.array(keys, pa.list_(pa.int64())),
+                    "shared": pa.array([np.packbits(s).tobytes() if ok else None for s, ok in zip(shared, able)], pa.binary()),
                     "shingles": pa.array(
-                        [names[a:b].tobytes() if len(k) else None for a, b, k in zip(first, first[1:], keys)],
+                        [names[a:b].tobytes() if ok else None for a, b, ok in zip(first, first[1:], able)],
                         pa.binary(),
                     ),
                     "point": pa.array(point, pa.binary()),
@@ -293,13 +339,14 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART) -> D
     every = stored(blocks.mapInArrow(tell, told), "shingles")
     # One document speaks for all that have the same set.
     alike = every.where("shingles is not null").groupBy("n_shingles", "content")
-    speaker = F.min_by(F.struct("keys", "shingles", "point"), "doc_id").alias("of")
+    speaker = F.min_by(F.struct("shared", "shingles", "point"), "doc_id").alias("of")
     distinct = alike.agg(F.min("doc_id").alias("doc"), speaker).select("n_shingles", "content", "doc", "of.*")
     distinct = stored(distinct, "distinct")
-    families = _least_reachable(_candidates(distinct, crowd)).withColumnRenamed("least", "family")
+    families = _least_reachable(_candidates(distinct, crowd, frequent)).withColumnRenamed("least", "family")
     heads = families.select(F.col("family").alias("doc"), "family").distinct()
-    # Hashing the ids saves sorting the sets.
-    members = distinct.select("doc", "n_shingles", "shingles").join(families.union(heads).hint("shuffle_hash"), "doc")
+    dealt = _dealt(distinct.select("doc", "n_shingles").join(families.union(heads), "doc"), part, "part")
+    # Hashing the ids saves sorting the sets, and storing them saves another shuffle of all sets.
+    members = stored(distinct.select("doc", "shingles").join(dealt.hint("shuffle_hash"), "doc"), "members")
     linked = _linked(members, part)
     spoken = distinct.select("n_shingles", "content", "doc").join(linked, "doc", "left")
     spoken = stored(

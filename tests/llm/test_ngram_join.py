@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from cohortlift.llm.ngram_join import link_near_copies
+import numpy as np
+
+from cohortlift.llm.ngram_join import _candidates, lead_sizes, link_near_copies, points
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -40,9 +42,25 @@ def test_components_match_all_pairs(spark):
             break
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, content string")
     # Tiny bounds deal every family over many tasks.
-    for bounds in ({}, {"crowd": 3, "part": 300}):
+    for bounds in ({}, {"crowd": 3, "part": 300}, {"crowd": 3, "part": 300, "frequent": 2}):
         rows = link_near_copies(docs.repartition(5), **bounds).collect()
         got = {r.doc_id: (r.text, r.content, r.n_shingles, r.component_id) for r in rows}
         assert got == {i: (t, "x", len(sets[i]), low[i]) for i, t in enumerate(texts)}
         assert len(rows) == len(texts)
     assert link_near_copies(docs.limit(0)).collect() == []
+
+
+def test_a_common_line_does_not_join_a_crowd(spark):
+    rng = np.random.default_rng(5)
+    # Made-up sets of 100 shingles: all share ten that lead them, the last two share 95.
+    line = np.arange(10, dtype=np.uint64)
+    sets = [np.sort(np.append(line, rng.integers(10, 2**63, 90, dtype=np.uint64))) for _ in range(40)]
+    sets.append(np.append(sets[-1][:95], rng.integers(2**63, 2**64 - 1, 5, dtype=np.uint64)))
+    take = int(lead_sizes(np.array([100]))[0][0])
+    every = np.packbits(np.ones(take, bool)).tobytes()
+    point = [points(s, np.array([0, 100])).astype(np.uint8).tobytes() for s in sets]
+    rows = [(i, 100, s.tobytes(), every, p) for i, (s, p) in enumerate(zip(sets, point, strict=True))]
+    distinct = spark.createDataFrame(rows, "doc long, n_shingles long, shingles binary, shared binary, point binary")
+    for frequent in (5, 1000):
+        pairs = {tuple(r) for r in _candidates(distinct, crowd=8, frequent=frequent).collect()}
+        assert pairs == {(40, 39)}
