@@ -46,10 +46,10 @@ def test_ride_streams_survive_a_restart(spark, data_root, store, tmp_path, job,
     files = _split(f"{tables}/ride_requests.parquet", "ingested_at", 4, staged)
     for f in files[:2]:
         os.link(f, source / os.path.basename(f))
-    job(spark, tables, store=store, source_path=str(source))
+    job(spark, tables, store=store, source_path=str(source), max_files_per_trigger=1)
     for f in files[2:]:
         os.link(f, source / os.path.basename(f))
-    result = job(spark, tables, store=store, source_path=str(source))
+    result = job(spark, tables, store=store, source_path=str(source), max_files_per_trigger=1)
     assert_same(result, duck(tables, sql))
 
 
@@ -63,5 +63,19 @@ def test_ride_streams_survive_a_restart(spark, data_root, store, tmp_path, job,
 def test_feed_streams_in_several_batches(spark, data_root, store, tmp_path, job, sql):
     tables = f"{data_root}/odd"
     _split(f"{tables}/ride_feed.parquet", "feed_offset", 3, tmp_path)
+    result = job(spark, tables, store=store, source_path=str(tmp_path), max_files_per_trigger=1)
+    assert_same(result, duck(tables, sql))
+
+
+@pytest.mark.parametrize(
+    "job,table,order,parts,sql",
+    [
+        (target_daily_activity_stream, "ride_requests", "ingested_at", "target_partials", R.TARGET_DAILY_ACTIVITY_STREAM_SQL),
+    ],
+)
+def test_small_files_share_a_batch(spark, data_root, store, tmp_path, job, table, order, parts, sql):
+    tables = f"{data_root}/odd"
+    _split(f"{tables}/{table}.parquet", order, 5, tmp_path)
     result = job(spark, tables, store=store, source_path=str(tmp_path))
+    assert store.last_part(parts) == 0
     assert_same(result, duck(tables, sql))
