@@ -8,10 +8,10 @@ across batches, so neither the order of arrival nor a restart matters and the
 stream holds no state. Rejected messages go to a quarantine table through
 Spark's exactly-once file sink.
 
-``ride_feed_stream_daily_counts`` keeps the latest message per request in
-streaming state together with the days the request has ever been counted on.
-A micro-batch therefore knows which days lost or gained a request, rewrites
-the current-state rows of just those days, and recounts them.
+``ride_feed_stream_daily_counts`` appends each batch's latest message per
+request. When the stream has caught up, the latest of these across batches is
+the request's state, and the days are counted again from it, so a request that
+moved to another day or status counts only there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from cohortlift.functions.status import CANCELLED, DELIVERED, ride_count
 from cohortlift.sources.feed import PARSED_COLUMNS, parse_messages
 from cohortlift.sources.store import TableStore, default_store
 from cohortlift.sources.tables import FEED_SCHEMA, Tables
-from cohortlift.streaming.common import checkpoint_location, run_until_caught_up
+from cohortlift.streaming.common import checkpoint_location, file_stream, refresh_from_parts, run_until_caught_up
 
 RIDE_ROW_SCHEMA = T.StructType(
     [
@@ -53,16 +53,12 @@ QUARANTINE_SCHEMA = T.StructType(
 _INGESTED_SCHEMA = T.StructType([*RIDE_ROW_SCHEMA.fields, T.StructField("payload_sha", T.StringType())])
 
 
-def _feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-
-
 def ride_feed_stream_ingest(
     spark: SparkSession,
     tables_dir: str,
     store: TableStore | None = None,
     source_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the feed until caught up; return the typed ride table without replays.
 
@@ -71,7 +67,7 @@ def ride_feed_stream_ingest(
     """
     store = store if store is not None else default_store(spark)
     path = source_path or Tables(spark, tables_dir).stream_path("ride_feed")
-    parsed = parse_messages(_feed_stream(spark, path, max_files_per_trigger))
+    parsed = parse_messages(file_stream(spark, FEED_SCHEMA, path, max_files_per_trigger))
 
     quarantine_path = f"{store.root}/feed_stream_quarantine"
     bad = parsed.filter(F.col("reason").isNotNull()).select("feed_offset", "received_at", "payload", "reason")
@@ -102,12 +98,14 @@ def read_stream_quarantine(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store.root}/feed_stream_quarantine")
 
 
-CURRENT = "feed_current_by_day"
+LATEST = "feed_latest"
 COUNTS = "feed_daily_counts"
 
-_CURRENT_SCHEMA = T.StructType(
+_LATEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("feed_offset", T.LongType()),
         T.StructField("created_date", T.DateType()),
         T.StructField("customer_request_id", T.LongType()),
         T.StructField("status", T.StringType()),
@@ -127,6 +125,13 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
+def latest_messages(messages: DataFrame) -> DataFrame:
+    """Each request's message received last (larger offset on ties)."""
+    rest = [c for c in _LATEST_SCHEMA.fieldNames() if c != "request_id"]
+    latest = F.max_by(F.struct(*rest), F.struct("received_at", "feed_offset")).alias("latest")
+    return messages.groupBy("request_id").agg(latest).select("request_id", "latest.*")
+
+
 def daily_counts(current: DataFrame) -> DataFrame:
     """Per day: requests, delivered, cancelled, rides and distinct customers."""
     return current.groupBy("created_date").agg(
@@ -143,62 +148,24 @@ def ride_feed_stream_daily_counts(
     tables_dir: str,
     store: TableStore | None = None,
     source_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the daily-count stream until caught up; return the stored counts."""
     store = store if store is not None else default_store(spark)
     path = source_path or Tables(spark, tables_dir).stream_path("ride_feed")
-    valid = parse_messages(_feed_stream(spark, path, max_files_per_trigger)).filter(F.col("reason").isNull())
-    latest = F.max_by(
-        F.struct(
-            F.to_date("created_date").alias("created_date"),
-            F.col("customer_request_id"),
-            F.col("status"),
-            F.col("ride"),
-        ),
-        F.struct("received_at", "feed_offset"),
-    )
-    per_request = valid.groupBy("request_id").agg(
-        latest.alias("cur"), F.collect_set(F.to_date("created_date")).alias("days")
-    )
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        session = df.sparkSession
-        changed = df.select("request_id", "cur.*", "days").persist()
-        try:
-            touched = sorted({d for r in changed.select(F.explode("days")).distinct().collect() for d in r if d is not None})
-            if not touched:
-                return
-            days = session.createDataFrame([(d,) for d in touched], "created_date date")
-            current = store.read_days(CURRENT, _CURRENT_SCHEMA) if _has_days(store, CURRENT) else None
-            fresh = changed.filter(F.col("created_date").isNotNull()).select(*_CURRENT_SCHEMA.fieldNames())
-            if current is not None:
-                kept = current.join(F.broadcast(days), "created_date", "left_semi").join(
-                    changed.select("request_id"), "request_id", "left_anti"
-                )
-                fresh = kept.unionByName(fresh)
-            stored = store.merge_days(CURRENT, fresh, "created_date", replace_days=touched)
-            recount = daily_counts(stored.join(F.broadcast(days), "created_date", "left_semi"))
-            if store.has(COUNTS):
-                recount = store.read(COUNTS).join(F.broadcast(days), "created_date", "left_anti").unionByName(recount)
-            store.replace(COUNTS, recount.select(*COUNT_SCHEMA.fieldNames()))
-        finally:
-            changed.unpersist()
-
+    valid = parse_messages(file_stream(spark, FEED_SCHEMA, path, max_files_per_trigger)).filter(F.col("reason").isNull())
+    valid = valid.withColumn("created_date", F.to_date("created_date")).select(*_LATEST_SCHEMA.fieldNames())
     run_until_caught_up(
-        per_request.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
+        valid.writeStream.foreachBatch(lambda df, batch_id: store.write_part(LATEST, batch_id, latest_messages(df)))
         .option("checkpointLocation", checkpoint_location(store, "feed_daily_counts")),
         f"feed_counts_{abs(hash(store.root))}",
     )
+
+    def recount(_: int) -> None:
+        current = latest_messages(store.read_parts(LATEST, _LATEST_SCHEMA))
+        store.replace(COUNTS, daily_counts(current.filter(F.col("created_date").isNotNull())))
+
+    refresh_from_parts(store, LATEST, recount)
     if not store.has(COUNTS):
         return spark.createDataFrame([], COUNT_SCHEMA)
     return store.read(COUNTS)
-
-
-def _has_days(store: TableStore, name: str) -> bool:
-    try:
-        store.read_days(name)
-        return True
-    except KeyError:
-        return False
