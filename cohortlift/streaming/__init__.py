@@ -5,8 +5,9 @@ checkpoint next to the store, and each micro-batch is written by
 ``foreachBatch`` in a way that is idempotent in the batch id: a batch replayed
 after a crash rewrites exactly what its first attempt wrote, so nothing is
 counted twice. Aggregates that cannot be updated by adding (distinct
-customers, latest state per request) are recomputed for the days a batch
-touched, from compact per-batch partials, instead of for the whole table.
+customers, latest state per request) are recomputed from compact per-batch
+partials once the stream has caught up, so a run reads them once, however many
+batches it took.
 """
 
 from cohortlift.streaming.baseline import cluster_daily_baseline_stream

@@ -44,17 +44,3 @@ def refresh_from_parts(store: TableStore, parts: str, refresh: Callable[[int], N
     if last is not None and last > seen:
         refresh(seen)
         store.mark_done(parts, str(last))
-
-
-def cached_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Persist a micro-batch while ``fn`` reads it more than once."""
-
-    def run(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            if not df.isEmpty():
-                fn(df, batch_id)
-        finally:
-            df.unpersist()
-
-    return run

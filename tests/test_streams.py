@@ -72,6 +72,7 @@ def test_feed_streams_in_several_batches(spark, data_root, store, tmp_path, job,
     [
         (target_daily_activity_stream, "ride_requests", "ingested_at", "target_partials", R.TARGET_DAILY_ACTIVITY_STREAM_SQL),
         (ride_feed_stream_daily_counts, "ride_feed", "feed_offset", "feed_latest", R.RIDE_FEED_STREAM_DAILY_COUNTS_SQL),
+        (cluster_daily_baseline_stream, "ride_requests", "ingested_at", "baseline_partials", R.CLUSTER_DAILY_BASELINE_STREAM_SQL),
     ],
 )
 def test_small_files_share_a_batch(spark, data_root, store, tmp_path, job, table, order, parts, sql):
