@@ -13,17 +13,24 @@ from cohortlift.functions.status import CANCELLED, DELIVERED, KNOWN_STATUSES, ri
 from cohortlift.functions.time import hours_between
 
 
-def daily_ride_volume(rides: DataFrame) -> DataFrame:
+#: Rides whose requests one task tells apart.
+ROWS_PER_TASK = 250_000
+
+
+def daily_ride_volume(rides: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rows, distinct requests and customers, delivered rows and rides per day.
 
     Rows are summed per request, then per customer, then per day, so distinct
     values are counted as rows. A request belongs to one customer: copies of a
-    request are equal.
+    request are equal. Nearly every row is a request of its own, so rides are
+    first dealt by day and customer to as many tasks as their number needs.
     """
-    day = F.to_date("created_date").alias("created_date")
+    tasks = -(-rides.count() // rows_per_task) or 1
+    dated = rides.filter(F.col("created_date").isNotNull()).withColumn("created_date", F.to_date("created_date"))
     requests = (
-        rides.filter(F.col("created_date").isNotNull())
-        .groupBy(day, "customer_request_id", "request_id")
+        dated.select("created_date", "customer_request_id", "request_id", "status", "ride")
+        .repartition(tasks, "created_date", "customer_request_id")
+        .groupBy("created_date", "customer_request_id", "request_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(F.col("status") == DELIVERED).alias("delivered"),

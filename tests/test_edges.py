@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from cohortlift.functions.time import format_day, week_start
+from cohortlift.operators.quality import daily_ride_volume
 from cohortlift.plans import pipeline as P
 from cohortlift.plans.config import DEFAULT_RUN
 from cohortlift.sources.scans import union_extracts
@@ -52,3 +53,13 @@ def test_empty_roster_gives_empty_typed_target_tables(spark):
     daily = P.target_daily_activity(rides, roster, assigned, DEFAULT_RUN)
     assert assigned.count() == 0 and daily.count() == 0
     assert dict(daily.dtypes)["assigned_cluster"] == "int" and dict(daily.dtypes)["joining_date"] == "date"
+
+
+def test_daily_volume_is_dealt_over_more_tasks_as_rides_grow(spark):
+    rides = spark.range(1000).selectExpr(
+        "id AS request_id", "id % 7 AS customer_request_id", "TIMESTAMP_NTZ'2024-05-01 10:00:00' AS created_date",
+        "'DELIVERED' AS status", "1L AS ride",
+    )
+    volume = daily_ride_volume(rides.union(rides.limit(10)), rows_per_task=100)
+    assert "REPARTITION_BY_NUM" in volume._jdf.queryExecution().toString()
+    assert [tuple(r)[1:] for r in volume.collect()] == [(1010, 1000, 7, 1010, 1010, 10)]
