@@ -7,7 +7,7 @@ centre reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,14 @@ def spread_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     return np.array(chosen)
 
 
+def gather(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre: its number of points and the sum of each coordinate."""
+    # The squared distance less the point's own square, which is the same for every centre.
+    label = (points @ (-2 * centres.T) + (centres**2).sum(axis=1)).argmin(axis=1)
+    columns = np.column_stack((np.ones(len(points)), points))
+    return (label == np.arange(len(centres))[:, None]).astype(float) @ columns
+
+
 def measure(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre: its number of points, their cost and separation, and the sum of each coordinate."""
     apart = ((points[:, None, :] - centres) ** 2).sum(axis=2)
@@ -55,9 +63,14 @@ def measure(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (label == np.arange(len(centres))[:, None]).astype(float) @ columns
 
 
-def _one_round(points: DataFrame, cols: Sequence[str], moving: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """``measure`` of every fit over all points."""
-    width = 3 + len(cols)
+def _one_round(
+    points: DataFrame,
+    cols: Sequence[str],
+    moving: dict[int, np.ndarray],
+    look: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> dict[int, np.ndarray]:
+    """``look`` (``gather`` or ``measure``) of every fit over all points."""
+    width = look(np.zeros((1, len(cols))), np.zeros((1, len(cols)))).shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {fit: np.zeros((len(centres), width)) for fit, centres in moving.items()}
@@ -65,7 +78,7 @@ def _one_round(points: DataFrame, cols: Sequence[str], moving: dict[int, np.ndar
             rows = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in cols])
             for at in range(0, len(rows), ROWS):
                 for fit, centres in moving.items():
-                    sums[fit] += measure(rows[at : at + ROWS], centres)
+                    sums[fit] += look(rows[at : at + ROWS], centres)
         found = [(fit, k, *row) for fit, own in sums.items() for k, row in enumerate(own.tolist())]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], schema=arrow)
 
@@ -83,17 +96,22 @@ def fit_all(points: DataFrame, cols: Sequence[str], counts: Sequence[int], seed:
         return {}
     fits = [(k, start) for k in counts for start in range(starts)]
     moving = {i: spread_centres(few, k, seed + start) for i, (k, start) in enumerate(fits)}
-    rest: dict[int, Fit] = {}
+    still: dict[int, np.ndarray] = {}
     while moving:
-        for i, sums in _one_round(points, cols, moving).items():
+        for i, sums in _one_round(points, cols, moving, gather).items():
             sizes = sums[:, 0]
             used = sizes > 0
-            means = sums[used, 3:] / sizes[used, None]
+            means = sums[used, 1:] / sizes[used, None]
             if used.all() and np.abs(means - moving[i]).max() <= STILL:
                 del moving[i]
-                rest[i] = Fit(means, sizes, sums[:, 1].sum(), sums[:, 2].sum() / sizes.sum())
+                still[i] = means
             else:
                 moving[i] = means
+    # Costs and separation take longer than moving a centre, and only count where a fit came to rest.
+    rest = {
+        i: Fit(still[i], sums[:, 0], sums[:, 1].sum(), sums[:, 2].sum() / sums[:, 0].sum())
+        for i, sums in _one_round(points, cols, still, measure).items()
+    }
     return {k: min((rest[i] for i, fit in enumerate(fits) if fit[0] == k), key=lambda fit: fit.cost) for k in counts}
 
 
