@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlift.llm.hashing import Rolling, flat, mix, word_names, words
-from cohortlift.llm.repeats import ALONE, block_rows, codes_of, compare, pack, unpack, with_columns
-from cohortlift.llm.storage import stored, task_count
+from cohortlift.llm.repeats import ALONE, PACKED, block_rows, codes_of, compare, packed, unpack, with_columns
+from cohortlift.llm.storage import briefly_stored, stored, task_count
 
 SHINGLE_WORDS = 5
 #: Linked documents share at least this percentage of the union of their shingles.
@@ -334,9 +334,9 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART, freq
                 }
                 yield with_columns(table, columns, told)
 
-    blocks = pack(docs.select("doc_id", "text"), "blocks")
-    blocks = blocks.join(compare(blocks, first_shingles, ranges, "lead"), "block", "left")
-    every = stored(blocks.mapInArrow(tell, told), "shingles")
+    with briefly_stored(packed(docs.select("doc_id", "text")), "blocks", **PACKED) as blocks:
+        blocks = blocks.join(compare(blocks, first_shingles, ranges, "lead"), "block", "left")
+        every = stored(blocks.mapInArrow(tell, told), "shingles")
     # One document speaks for all that have the same set.
     alike = every.where("shingles is not null").groupBy("n_shingles", "content")
     speaker = F.min_by(F.struct("shared", "shingles", "point"), "doc_id").alias("of")
@@ -346,12 +346,12 @@ def link_near_copies(docs: DataFrame, crowd: int = CROWD, part: int = PART, freq
     heads = families.select(F.col("family").alias("doc"), "family").distinct()
     dealt = _dealt(distinct.select("doc", "n_shingles").join(families.union(heads), "doc"), part, "part")
     # Hashing the ids saves sorting the sets, and storing them saves another shuffle of all sets.
-    members = stored(distinct.select("doc", "shingles").join(dealt.hint("shuffle_hash"), "doc"), "members")
-    linked = _linked(members, part)
-    spoken = distinct.select("n_shingles", "content", "doc").join(linked, "doc", "left")
-    spoken = stored(
-        spoken.select("n_shingles", "content", F.coalesce("component", "doc").alias("component_id")), "components"
-    )
+    members = distinct.select("doc", "shingles").join(dealt.hint("shuffle_hash"), "doc")
+    with briefly_stored(members, "members") as members:
+        spoken = distinct.select("n_shingles", "content", "doc").join(_linked(members, part), "doc", "left")
+        spoken = stored(
+            spoken.select("n_shingles", "content", F.coalesce("component", "doc").alias("component_id")), "components"
+        )
     found = every.select("doc_id", "n_shingles", "content").join(spoken, ["n_shingles", "content"], "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     if set(docs.columns) <= {"doc_id", "text"}:

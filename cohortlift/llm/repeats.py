@@ -50,8 +50,12 @@ class Windows(NamedTuple):
     names: np.ndarray
 
 
-def pack(docs: DataFrame, name: str) -> DataFrame:
-    """Blocks of whole documents, all columns kept: columns ``block``, ``payload``."""
+#: Payloads are compressed already; a second time would only take buffers as large as they are.
+PACKED = {"compression": "uncompressed"}
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Blocks of whole documents, all columns kept: ``block``, ``payload``. To be stored with the options ``PACKED``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, n = TaskContext.get().partitionId() << 32, 0
@@ -75,8 +79,7 @@ def pack(docs: DataFrame, name: str) -> DataFrame:
         if held:
             yield _block(first + n, held)
 
-    # Payloads are compressed already; a second time would only take buffers as large as they are.
-    return stored(docs.mapInArrow(run, "block long, payload binary"), name, compression="uncompressed")
+    return docs.mapInArrow(run, "block long, payload binary")
 
 
 def _block(number: int, tables: list[pa.Table]) -> pa.RecordBatch:
@@ -241,7 +244,7 @@ def repeated_windows(
                 yield finish(table, windows.starts[repeated])
 
     # Hashing the small answers saves sorting the payloads.
-    blocks = pack(docs, "blocks")
+    blocks = stored(packed(docs), "blocks", **PACKED)
     blocks = blocks.join(compare(blocks, anchors, ranges, "coarse").hint("shuffle_hash"), "block", "left")
     blocks = blocks.join(compare(blocks, edges, ranges, "fine").hint("shuffle_hash"), "block", "left")
     return blocks.mapInArrow(apply, schema)
