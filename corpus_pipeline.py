@@ -64,6 +64,8 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     tokens = encode_texts(docs.select("doc_id", "lang", "source", "text"), word_tokenizer()).drop("text")
+    # Decoded in the same pass, each task would keep two Python workers with a tokenizer in memory.
+    tokens = stored(tokens, "token_ids")
     return decode_tokens(tokens, word_tokenizer()).withColumn("n_tokens", F.size("token_ids"))
 
 
